@@ -1 +1,121 @@
-"""Streaming jobs over page events (filled in below)."""
+"""Streaming jobs over the page-event log.
+
+* :func:`stream_page_events` - the ingestion rules of
+  :func:`casebook.plans.ingest.ingest_page_events`, applied incrementally:
+  file-sink outputs with exactly-once commits, repeats dropped across
+  micro-batches by streaming de-duplication state.
+* :func:`stream_visit_summary` - the per-visit summary kept up to date by a
+  streaming aggregation; changed visits go to a changelog table.
+* :func:`stream_hourly_event_counts` - distinct events per hour and type.
+
+No watermark is set: the results must count late rows whatever their arrival
+order, so de-duplication state keeps every event key.  State lives in
+RocksDB; checkpoints live under the session's checkpoint folder, keyed by the
+input location, so a restart resumes exactly where the last run stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from casebook.plans.clickstream import VISIT_SUMMARY_COLUMNS, finish_visits, visit_rollup
+from casebook.plans.ingest import CLEAN_COLUMNS, EVENT_COLUMNS, check_events, clean_events, quarantined_events
+from casebook.session import checkpoint_path, output_path
+from casebook.sources import scan_table
+from casebook.streaming.common import (
+    changelog_writer,
+    current_rows,
+    path_exists,
+    run_available,
+    stream_table,
+    use_rocksdb_state,
+)
+
+CLEAN_SCHEMA = (
+    "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, "
+    "event_time timestamp_ntz, event_date date"
+)
+VISIT_SCHEMA = (
+    "visit_id string, cookie_id string, user_id bigint, visit_start timestamp_ntz, page_views bigint, "
+    "cart_adds bigint, purchase boolean, impressions bigint, clicks bigint, cart_products string"
+)
+HOURLY_SCHEMA = "window_start timestamp_ntz, event_type int, events bigint"
+
+
+def stream_page_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest page events read as a stream; returns the clean event table as committed so far."""
+    use_rocksdb_state(spark)
+    events = stream_table(spark, data_dir, "page_events", max_files_per_trigger)
+    pages = scan_table(spark, data_dir, "page_hierarchy")
+    checked = check_events(events, pages)
+    clean_path = output_path(spark, "stream_page_events_clean", data_dir)
+    quarantine_path = output_path(spark, "stream_page_events_quarantine", data_dir)
+    run_available(
+        clean_events(checked)
+        .writeStream.format("parquet")
+        .partitionBy("event_date")
+        .option("path", clean_path)
+        .option("checkpointLocation", checkpoint_path(spark, "stream_page_events/clean", data_dir))
+        .outputMode("append")
+    )
+    run_available(
+        quarantined_events(checked)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", checkpoint_path(spark, "stream_page_events/quarantine", data_dir))
+        .outputMode("append")
+    )
+    if not path_exists(spark, clean_path):
+        return spark.createDataFrame([], StructType.fromDDL(CLEAN_SCHEMA))
+    stored = spark.read.parquet(clean_path)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(CLEAN_SCHEMA).fields])
+
+
+def stream_visit_summary(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the per-visit summary from page events read as a stream; returns the current summary."""
+    use_rocksdb_state(spark)
+    events = stream_table(spark, data_dir, "page_events", max_files_per_trigger).select(*EVENT_COLUMNS)
+    pages = scan_table(spark, data_dir, "page_hierarchy")
+    users = scan_table(spark, data_dir, "site_users")
+    rollup = visit_rollup(events.dropDuplicates(EVENT_COLUMNS), pages)
+    log_path = output_path(spark, "stream_visit_summary_log", data_dir)
+    store = changelog_writer(log_path)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store(finish_visits(batch, users), batch_id)
+
+    run_available(
+        rollup.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint_path(spark, "stream_visit_summary", data_dir))
+    )
+    return current_rows(spark, log_path, ["visit_id"], VISIT_SCHEMA).select(*VISIT_SUMMARY_COLUMNS)
+
+
+def stream_hourly_event_counts(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Distinct events per hour window and event type from page events read as a stream."""
+    use_rocksdb_state(spark)
+    events = (
+        stream_table(spark, data_dir, "page_events", max_files_per_trigger)
+        .select(*EVENT_COLUMNS)
+        .filter(F.col("event_time").isNotNull())
+        .dropDuplicates(EVENT_COLUMNS)
+    )
+    counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    rows = counts.select(F.col("w.start").alias("window_start"), "event_type", "events")
+    log_path = output_path(spark, "stream_hourly_event_counts_log", data_dir)
+    run_available(
+        rows.writeStream.outputMode("update")
+        .foreachBatch(changelog_writer(log_path))
+        .option("checkpointLocation", checkpoint_path(spark, "stream_hourly_event_counts", data_dir))
+    )
+    return current_rows(spark, log_path, ["window_start", "event_type"], HOURLY_SCHEMA)
+
+
+__all__ = ["CLEAN_COLUMNS", "stream_page_events", "stream_visit_summary", "stream_hourly_event_counts"]

@@ -1,5 +1,6 @@
 """Pairs each job with its reference SQL, for the parametrised comparison tests."""
 
+from casebook.streaming import balances, balances_sql, events, events_sql
 from casebook.plans import (
     audits,
     audits_sql,
@@ -7,6 +8,8 @@ from casebook.plans import (
     clickstream_sql,
     delivery,
     delivery_sql,
+    ingest,
+    ingest_sql,
     ledger,
     ledger_sql,
     recipes,
@@ -36,4 +39,7 @@ ALL = (
     + pairs(retail, retail_sql)
     + pairs(clickstream, clickstream_sql)
     + pairs(audits, audits_sql)
+    + pairs(ingest, ingest_sql)
+    + pairs(events, events_sql)
+    + pairs(balances, balances_sql)
 )
