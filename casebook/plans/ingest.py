@@ -54,4 +54,8 @@ def ingest_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = scan_table(spark, data_dir, "page_hierarchy")
     checked = check_events(events, pages)
     replace_table(quarantined_events(checked), output_path(spark, "page_events_quarantine", data_dir))
-    return replace_table(clean_events(checked), output_path(spark, "page_events_clean", data_dir), ["event_date"])
+    # Range-partition by time (then visit): each task holds a contiguous stretch of dates, so the
+    # date-partitioned write makes few files, a busy date still spreads over several tasks, and the
+    # exchange already clusters the rows for de-duplication.
+    by_time = checked.repartitionByRange("event_time", "visit_id")
+    return replace_table(clean_events(by_time), output_path(spark, "page_events_clean", data_dir), ["event_date"])
