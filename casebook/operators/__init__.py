@@ -1,5 +1,5 @@
 """Reusable DataFrame operators."""
 
-from casebook.operators import quality
+from casebook.operators import quality, relational
 
-__all__ = ["quality"]
+__all__ = ["quality", "relational"]

@@ -10,10 +10,11 @@ lookup is a fixed 13-row table that the optimizer broadcasts by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions import half_up_ratio, month_start
+from casebook.operators.relational import expand_series, ranked_top
 from casebook.session import output_path
 from casebook.sources import replace_table, scan_table
 
@@ -118,20 +119,13 @@ def checkout_abandonment(spark: SparkSession, data_dir: str, grain: str = "event
     return agg.select("visits", "abandoned", half_up_ratio(F.col("abandoned") * 100, "visits", 2, 10).alias("pct"))
 
 
-def _ranked_top(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
-    """The k rows with the largest ``measure`` (ties to the smaller ``key``), numbered from 1."""
-    top = df.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(k)
-    position = F.row_number().over(Window.orderBy(F.col(measure).desc(), F.col(key).asc()))
-    return top.withColumn("position", position.cast("int"))
-
-
 def top_pages(spark: SparkSession, data_dir: str, k: int = 3, event_type: int | None = None) -> DataFrame:
     """The k pages with the most distinct events (optionally of one type)."""
     ev = distinct_events(spark, data_dir).filter(F.col("page_id").isNotNull())
     if event_type is not None:
         ev = ev.filter(_is(event_type))
     counts = ev.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
-    top = _ranked_top(counts, "events", "page_id", k)
+    top = ranked_top(counts, "events", "page_id", k)
     pages = scan_table(spark, data_dir, "page_hierarchy").select("page_id", "page_name")
     return top.join(pages, "page_id", "left").select("position", "page_id", "page_name", "events")
 
@@ -170,7 +164,7 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
         .groupBy("product_id", "page_name")
         .agg(F.sum(weight).cast("bigint").alias("cart_adds"))
     )
-    return _ranked_top(per_product, "cart_adds", "product_id", k).select("position", "product_id", "page_name", "cart_adds")
+    return ranked_top(per_product, "cart_adds", "product_id", k).select("position", "product_id", "page_name", "cart_adds")
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,4 +259,4 @@ def campaign_products(campaigns: DataFrame) -> DataFrame:
     ranged = campaigns.select("campaign_id", lo.alias("lo"), hi.alias("hi")).filter(
         F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi"))
     )
-    return ranged.select("campaign_id", F.explode(F.sequence("lo", "hi")).alias("product_id"))
+    return ranged.select("campaign_id", expand_series(F.col("lo"), F.col("hi")).alias("product_id"))

@@ -25,6 +25,7 @@ from casebook.functions import (
     leading_integer,
     parse_timestamp,
 )
+from casebook.operators.relational import top_k
 from casebook.session import output_path
 from casebook.sources import replace_table, scan_table
 
@@ -146,7 +147,7 @@ def largest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered order with the most items; ties go to the smallest order id."""
     po, ro = _load(spark, data_dir, "pizza_orders", "runner_orders")
     per_order = delivered_items(po, ro).groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
-    return per_order.orderBy(F.col("items").desc(), F.col("order_id").asc()).limit(1)
+    return top_k(per_order, [F.col("items").desc(), F.col("order_id").asc()], 1)
 
 
 def _changed(items: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import exact_div, half_up_ratio, month_start
+from casebook.operators.relational import expand_series
 from casebook.session import output_path
 from casebook.sources import replace_table, scan_table
 
@@ -89,7 +90,7 @@ def month_end_balances(counted: DataFrame, horizon_month: str) -> DataFrame:
     last = F.coalesce(F.add_months("next_month", -1), horizon)
     return stepped.select(
         "customer_id",
-        F.explode(F.sequence("month_start", last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+        expand_series(F.col("month_start"), last, F.expr("INTERVAL 1 MONTH")).alias("month_start"),
         "balance",
     )
 
@@ -264,7 +265,7 @@ def daily_balance(spark: SparkSession, data_dir: str, horizon: str = DEFAULT_HOR
     stretches = _balance_intervals(_ledger(spark, data_dir), horizon)
     out = stretches.select(
         "customer_id",
-        F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 DAY"))).alias("day"),
+        expand_series(F.col("start"), F.col("end"), F.expr("INTERVAL 1 DAY")).alias("day"),
         F.col("balance").cast("bigint"),
     )
     return replace_table(out, output_path(spark, "daily_balance", data_dir))

@@ -9,10 +9,11 @@ small topping table, which the optimizer broadcasts by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions import id_list
+from casebook.operators.relational import ordered_string_agg, surrogate_key
 from casebook.plans.delivery import delivered_items
 from casebook.session import output_path
 from casebook.sources import replace_table, scan_table
@@ -47,8 +48,10 @@ def numbered_items(pizza_orders: DataFrame) -> DataFrame:
         id_list("extras").alias("extras"),
         "order_time",
     )
-    w = Window.partitionBy("order_id").orderBy("pizza_id", "exclusions", "extras", "customer_id", "order_time")
-    return items.withColumn("item_no", F.row_number().over(w)).select(
+    numbered = surrogate_key(
+        items, ["order_id"], ["pizza_id", "exclusions", "extras", "customer_id", "order_time"], "item_no"
+    )
+    return numbered.select(
         "order_id", "item_no", "customer_id", "pizza_id", "exclusions", "extras", "order_time"
     )
 
@@ -74,11 +77,10 @@ def standard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     recipes = recipe_lists(scan_table(spark, data_dir, "pizza_recipes"))
     names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
     exploded = recipes.select("pizza_id", F.explode("recipe").alias("topping_id"))
-    named = exploded.join(names, "topping_id").groupBy("pizza_id").agg(
-        F.collect_set(F.struct(F.lower("topping_name").alias("k"), F.col("topping_name").alias("n"))).alias("s")
-    )
-    joined = named.select(
-        "pizza_id", F.array_join(F.transform(F.array_sort("s"), lambda e: e["n"]), NAME_SEP).alias("components")
+    joined = exploded.join(names, "topping_id").groupBy("pizza_id").agg(
+        ordered_string_agg(
+            F.col("topping_name"), [F.lower("topping_name"), F.col("topping_name")], NAME_SEP, distinct=True
+        ).alias("components")
     )
     return recipes.select("pizza_id", "pizza_name").join(joined, "pizza_id", "left")
 

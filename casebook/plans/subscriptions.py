@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import half_up_ratio, month_index, month_start
 from casebook.functions.dates import month_from_index
+from casebook.operators.relational import ordered_string_agg
 from casebook.sources import scan_table
 
 # The plan catalogue: id, name and price (churn has no price).
@@ -73,11 +74,8 @@ def journey_text(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("plan_id").isin(*PAID_PLANS), F.concat(F.lit("upgraded to the "), F.col("plan_name"), F.lit(" on "), when))
         .when(F.col("plan_id") == CHURN, F.concat(F.lit("and eventually churned on "), when))
     )
-    grouped = subs.groupBy("customer_id").agg(
-        F.array_sort(F.collect_list(F.struct("start_date", "plan_id", phrase.alias("phrase")))).alias("steps")
-    )
-    return grouped.select(
-        "customer_id", F.array_join(F.transform("steps", lambda s: s["phrase"]), ", ").alias("journey")
+    return subs.groupBy("customer_id").agg(
+        ordered_string_agg(phrase, [F.col("start_date"), F.col("plan_id")], ", ").alias("journey")
     )
 
 
