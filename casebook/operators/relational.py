@@ -25,9 +25,25 @@ def ranked_top(df: DataFrame, measure: str, key: str, k: int, position: str = "p
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Rows whose ``measure`` equals the largest in their group; ties are kept."""
-    best = F.max(measure).over(Window.partitionBy(*keys))
-    return df.withColumn("_best", best).filter(F.col(measure) == F.col("_best")).drop("_best")
+    """Rows whose ``measure`` equals the largest in their group; ties are kept.
+
+    The group maximum is a partially aggregated ``groupBy``, joined back on
+    (keys, measure), so a huge group is never windowed in one task.
+    """
+    best = df.groupBy(*keys).agg(F.max(measure).alias(measure))
+    return df.join(best, [*keys, measure], "left_semi")
+
+
+def dense_rank_desc(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """Dense rank of every row by ``measure``, largest first, over the whole DataFrame.
+
+    Ranks are computed over the distinct values of ``measure`` (far fewer than
+    rows: distinct counts of n events number at most about sqrt(2n)) and
+    joined back, instead of sorting every row in a single window partition.
+    """
+    values = df.select(measure).distinct()
+    ranked = values.withColumn(name, F.row_number().over(Window.orderBy(F.col(measure).desc())).cast("int"))
+    return df.join(ranked, measure)
 
 
 def expand_series(start: Column, stop: Column, step: Column | None = None) -> Column:
@@ -47,9 +63,22 @@ def ordered_string_agg(value: Column, order: Sequence[Column], sep: str, distinc
 
 
 def surrogate_key(df: DataFrame, parent: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number every row, duplicates included, from 1 within ``parent`` by ``order``."""
+    """Number every row, duplicates included, from 1 within ``parent`` by ``order``.
+
+    Identical rows are first collapsed into one row with a copy count (a
+    partial aggregate), the window runs over distinct rows only, and copies
+    are expanded back into consecutive numbers.  ``parent`` and ``order``
+    together must cover every column of ``df``.
+    """
+    cols = list(dict.fromkeys([*parent, *order]))
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*parent).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    first = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_copies") + 1
+    numbered = copies.withColumn("_first", first)
+    return numbered.select(
+        *cols,
+        F.explode(F.sequence(F.col("_first").cast("int"), (F.col("_first") + F.col("_copies") - 1).cast("int"))).alias(name),
+    )
 
 
 def update_where(df: DataFrame, cond: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 ``page_events`` is the event log (exact repeated rows count once),
 ``site_users`` maps cookies to people and ``page_hierarchy`` names pages and
-products.  Visit-level jobs hash-partition the events by ``visit_id`` once;
-the de-duplication and every per-visit aggregate then run on that same
-partitioning, so each job shuffles the raw events a single time.  The page
-lookup is a fixed 13-row table that the optimizer broadcasts by size.
+products.  Visit-level jobs first de-duplicate (an aggregate over all six columns,
+combined map-side) and then aggregate per visit, again combined map-side, so
+a visit holding a large share of the rows reaches the visit shuffle as one
+partial row per task.  The page lookup is a fixed 13-row table that the
+optimizer broadcasts by size.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "page_events").select(*EVENT_COLUMNS).distinct()
 
 
-def visit_partitioned_events(events: DataFrame) -> DataFrame:
-    """Distinct events hash-partitioned by visit, ready for per-visit aggregation without another shuffle."""
-    return events.select(*EVENT_COLUMNS).repartition("visit_id").distinct()
+def unique_events(events: DataFrame) -> DataFrame:
+    """Distinct event rows of an event DataFrame."""
+    return events.select(*EVENT_COLUMNS).distinct()
 
 
 def event_names(spark: SparkSession) -> DataFrame:
@@ -84,7 +85,7 @@ def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = visit_partitioned_events(scan_table(spark, data_dir, "page_events"))
+    ev = unique_events(scan_table(spark, data_dir, "page_events"))
     return ev.groupBy("visit_id").agg(
         F.count_if(_is(PURCHASE)).alias("purchases"),
         F.count_if(_is(PAGE_VIEW) & (F.col("page_id") == CHECKOUT_PAGE_ID)).alias("checkout_views"),
@@ -143,7 +144,7 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _carts_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds per visit and page beside the visit's purchase events (same partitioning)."""
-    ev = visit_partitioned_events(scan_table(spark, data_dir, "page_events"))
+    ev = unique_events(scan_table(spark, data_dir, "page_events"))
     carts = ev.filter(_is(ADD_TO_CART)).groupBy("visit_id", "page_id").agg(F.count(F.lit(1)).alias("adds"))
     purchases = ev.groupBy("visit_id").agg(F.count_if(_is(PURCHASE)).alias("purchases"))
     return carts.join(purchases, "visit_id")
@@ -169,7 +170,7 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product page: views, cart adds, and cart adds purchased or abandoned."""
-    ev = visit_partitioned_events(scan_table(spark, data_dir, "page_events"))
+    ev = unique_events(scan_table(spark, data_dir, "page_events"))
     purchases = ev.groupBy("visit_id").agg(F.count_if(_is(PURCHASE)).alias("purchases"))
     per_visit_page = ev.groupBy("visit_id", "page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(ADD_TO_CART)).alias("adds")
@@ -241,7 +242,7 @@ def finish_visits(rollup: DataFrame, users: DataFrame) -> DataFrame:
 
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one row per visit: person, start, event counts, purchase flag, carted products."""
-    ev = visit_partitioned_events(scan_table(spark, data_dir, "page_events"))
+    ev = unique_events(scan_table(spark, data_dir, "page_events"))
     pages = scan_table(spark, data_dir, "page_hierarchy")
     users = scan_table(spark, data_dir, "site_users")
     out = finish_visits(visit_rollup(ev, pages), users)

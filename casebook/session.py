@@ -74,5 +74,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint_path(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint location of one streaming job over one input location."""
-    return f"{checkpoint_root(spark)}/{source_tag(source)}/{job}"
+    """Checkpoint location of one streaming job over one input location and one output folder.
+
+    The key covers the output folder too: a checkpoint records what was
+    already written, so it is only valid together with the outputs it wrote.
+    """
+    key = source_tag(f"{os.path.abspath(source) if '://' not in source else source}|{output_root(spark)}")
+    return f"{checkpoint_root(spark)}/{key}/{job}"

@@ -18,7 +18,7 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     # Partition columns come back last and with inferred types: restore the layout.
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casebook.sources.tables import schema_of, table_path
 
@@ -80,7 +80,7 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: St
         schema = StructType.fromDDL(schema)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(

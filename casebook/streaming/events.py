@@ -67,10 +67,10 @@ def stream_page_events(spark: SparkSession, data_dir: str, max_files_per_trigger
         .option("checkpointLocation", checkpoint_path(spark, "stream_page_events/quarantine", data_dir))
         .outputMode("append")
     )
+    schema = StructType.fromDDL(CLEAN_SCHEMA)
     if not path_exists(spark, clean_path):
-        return spark.createDataFrame([], StructType.fromDDL(CLEAN_SCHEMA))
-    stored = spark.read.parquet(clean_path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(CLEAN_SCHEMA).fields])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(clean_path).select(*schema.fieldNames())
 
 
 def stream_visit_summary(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
