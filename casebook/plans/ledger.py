@@ -413,6 +413,19 @@ def inverted_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assignments ending strictly after the same customer's next assignment starts."""
     n = _nodes(spark, data_dir).distinct()
-    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "region_id", "node_id")
-    nxt = n.withColumn("next_start", F.lead("start_date").over(w))
-    return nxt.filter(F.col("next_start").isNotNull() & (F.col("end_date") > F.col("next_start")))
+    # In (start_date, end_date, region_id, node_id) order, every row but the last of its start day is
+    # followed by a row starting that same day; the last is followed by the customer's next start day.
+    # The window therefore runs over distinct (customer, start day) rows, which a calendar bounds, not
+    # over a customer's raw assignments.
+    tail = F.struct("end_date", "region_id", "node_id")
+    days = n.groupBy("customer_id", "start_date").agg(F.max(tail).alias("_last"))
+    days = days.withColumn(
+        "_next_day", F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
+    ).withColumnsRenamed({"customer_id": "_cid", "start_date": "_sd"})
+    same_day = (F.col("customer_id") == F.col("_cid")) & F.col("start_date").eqNullSafe(F.col("_sd"))
+    nxt = n.join(days, same_day).withColumn(
+        "next_start", F.when(tail.eqNullSafe(F.col("_last")), F.col("_next_day")).otherwise(F.col("start_date"))
+    )
+    return nxt.filter(F.col("next_start").isNotNull() & (F.col("end_date") > F.col("next_start"))).select(
+        "customer_id", "region_id", "node_id", "start_date", "end_date", "next_start"
+    )

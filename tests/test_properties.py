@@ -124,3 +124,41 @@ def test_hand_worked_delivery_answers(spark, deliveries):
     assert speed == {1: 37.5, 2: 44.44, 3: 40.2}
     margin = delivery.net_margin(spark, deliveries).collect()[0]
     assert (float(margin.revenue), float(margin.courier_pay), float(margin.margin)) == (56.0, 16.02, 39.98)
+
+
+def _overlaps_by_brute_force(rows):
+    """Each distinct row against its successor in the stated order, per customer."""
+
+    def order(r):
+        return tuple((v is not None, v) for v in (r[3], r[4], r[1], r[2]))
+
+    out = []
+    for cid in {r[0] for r in rows}:
+        mine = sorted({r for r in rows if r[0] == cid}, key=order)
+        for cur, nxt in zip(mine, mine[1:]):
+            if nxt[3] is not None and cur[4] is not None and cur[4] > nxt[3]:
+                out.append((cid, cur[1], cur[2], cur[3], cur[4], nxt[3]))
+    return sorted(out, key=repr)
+
+
+def test_overlapping_ranges_equals_brute_force(spark, tmp_path):
+    d = dt.date
+    # Made-up assignments: several starting on one day, exact repeats, open ends, NULL dates.
+    rows = [
+        (1, 1, 1, d(2022, 1, 1), d(2022, 1, 10)),
+        (1, 2, 3, d(2022, 1, 1), d(2022, 1, 5)),
+        (1, 2, 3, d(2022, 1, 1), d(2022, 1, 5)),
+        (1, 1, 2, d(2022, 1, 1), d(9999, 12, 31)),
+        (1, 3, 1, d(2022, 1, 8), d(2022, 1, 20)),
+        (1, 3, 2, d(2022, 1, 15), d(2022, 1, 14)),
+        (2, 1, 1, None, d(2022, 2, 1)),
+        (2, 1, 1, d(2022, 1, 20), None),
+        (2, 4, 4, d(2022, 1, 20), d(2022, 3, 1)),
+        (2, 5, 5, d(2022, 2, 1), d(9999, 12, 31)),
+        (3, 1, 1, d(2022, 4, 1), d(9999, 12, 31)),
+    ]
+    folder = str(tmp_path / "nodes")
+    write_table(spark, folder, "customer_nodes", rows)
+    got = sorted((tuple(r) for r in ledger.overlapping_ranges(spark, folder).collect()), key=repr)
+    assert got == _overlaps_by_brute_force(rows)
+    assert got
