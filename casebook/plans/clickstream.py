@@ -168,30 +168,53 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
     return ranked_top(per_product, "cart_adds", "product_id", k).select("position", "product_id", "page_name", "cart_adds")
 
 
-def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product page: views, cart adds, and cart adds purchased or abandoned."""
+def _page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: views, cart adds, and cart adds made in visits with a purchase (``purchased``)."""
     ev = unique_events(scan_table(spark, data_dir, "page_events"))
     purchases = ev.groupBy("visit_id").agg(F.count_if(_is(PURCHASE)).alias("purchases"))
     per_visit_page = ev.groupBy("visit_id", "page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(ADD_TO_CART)).alias("adds")
     )
     joined = per_visit_page.join(purchases, "visit_id")
-    per_page = joined.groupBy("page_id").agg(
+    return joined.groupBy("page_id").agg(
         F.sum("views").alias("views"),
         F.sum("adds").alias("cart_adds"),
         F.sum(F.when(F.col("purchases") > 0, F.col("adds")).otherwise(0)).alias("purchased"),
     )
-    pages = scan_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
-    out = pages.select("page_id", "product_id", "page_name", "product_category").join(per_page, "page_id", "left")
-    return out.select(
-        "product_id",
-        "page_name",
-        "product_category",
+
+
+def _funnel_columns() -> list[F.Column]:
+    return [
         F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
         F.coalesce("cart_adds", F.lit(0)).cast("bigint").alias("cart_adds"),
         F.coalesce("purchased", F.lit(0)).cast("bigint").alias("purchased"),
         (F.coalesce("cart_adds", F.lit(0)) - F.coalesce("purchased", F.lit(0))).cast("bigint").alias("abandoned"),
+    ]
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product page: views, cart adds, and cart adds purchased or abandoned."""
+    pages = scan_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
+    out = pages.select("page_id", "product_id", "page_name", "product_category").join(
+        _page_funnel(spark, data_dir), "page_id", "left"
+    )
+    return out.select("product_id", "page_name", "product_category", *_funnel_columns())
+
+
+def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product funnel summed per product category: views, cart adds, adds purchased and abandoned.
+
+    Only the per-page totals (one row per page) meet the page lookup, so the
+    category roll-up adds no shuffle of events.
+    """
+    pages = scan_table(spark, data_dir, "page_hierarchy").filter(
+        F.col("product_id").isNotNull() & F.col("product_category").isNotNull()
+    )
+    joined = pages.select("page_id", "product_category").join(_page_funnel(spark, data_dir), "page_id", "left")
+    sums = joined.groupBy("product_category").agg(
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("views", "cart_adds", "purchased")]
     )
+    return sums.select("product_category", *_funnel_columns())
 
 
 # --------------------------------------------------------------------------- visit summary

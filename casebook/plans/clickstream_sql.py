@@ -98,3 +98,17 @@ SELECT ph.product_id, ph.page_name, ph.product_category, CAST(coalesce(c.views,
   CAST(coalesce(c.cart_adds, 0) - coalesce(c.purchased, 0) AS BIGINT) AS abandoned
 FROM page_hierarchy ph LEFT JOIN c ON c.page_id = ph.page_id WHERE ph.product_id IS NOT NULL
 """
+
+CATEGORY_PURCHASE_FUNNEL_SQL = "WITH " + _EVENTS + """,
+bought AS (SELECT DISTINCT visit_id FROM e WHERE event_type = 3),
+c AS (
+  SELECT ph.product_category,
+    count(*) FILTER (WHERE e.event_type = 1) AS views, count(*) FILTER (WHERE e.event_type = 2) AS cart_adds,
+    count(*) FILTER (WHERE e.event_type = 2 AND e.visit_id IN (SELECT visit_id FROM bought)) AS purchased
+  FROM page_hierarchy ph LEFT JOIN e ON e.page_id = ph.page_id
+  WHERE ph.product_id IS NOT NULL AND ph.product_category IS NOT NULL
+  GROUP BY 1)
+SELECT product_category, CAST(views AS BIGINT) AS views, CAST(cart_adds AS BIGINT) AS cart_adds,
+  CAST(purchased AS BIGINT) AS purchased, CAST(cart_adds - purchased AS BIGINT) AS abandoned
+FROM c
+"""

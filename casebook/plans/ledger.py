@@ -154,6 +154,55 @@ def closing_balance(spark: SparkSession, data_dir: str, horizon: str = DEFAULT_H
     )
 
 
+def customer_monthly_summary(spark: SparkSession, data_dir: str, horizon: str = DEFAULT_HORIZON_MONTH) -> DataFrame:
+    """A customer's month in one row: amounts deposited, spent on purchases and withdrawn, transaction
+    count, net flow and month-end balance, from their first counted month through ``horizon``.
+
+    Idle months carry the balance with zero activity.  Activity is aggregated once per customer and
+    month; the running balance windows over those rows only, and idle months are filled in by a
+    per-row series, so no step holds a customer's raw transactions together.
+    """
+    counted = _ledger(spark, data_dir)
+    horizon_start = F.to_date(F.lit(f"{horizon}-01"))
+
+    def amount_of(kind: str) -> F.Column:
+        return F.sum(F.when(F.col("txn_type") == kind, F.col("txn_amount")).otherwise(0)).cast("bigint")
+
+    monthly = (
+        counted.withColumn("month_start", month_start("txn_date"))
+        .filter(F.col("month_start") <= horizon_start)
+        .groupBy("customer_id", "month_start")
+        .agg(
+            amount_of(DEPOSIT).alias("deposits"),
+            amount_of(SPENDING[0]).alias("purchases"),
+            amount_of(SPENDING[1]).alias("withdrawals"),
+            F.count(F.lit(1)).alias("txns"),
+            F.sum("signed").cast("bigint").alias("net_flow"),
+        )
+    )
+    w = Window.partitionBy("customer_id").orderBy("month_start")
+    stepped = monthly.select(
+        "*",
+        F.sum("net_flow").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.lead("month_start").over(w).alias("_next"),
+    )
+    last = F.coalesce(F.add_months("_next", -1), horizon_start)
+    filled = stepped.select(
+        "*", expand_series(F.col("month_start"), last, F.expr("INTERVAL 1 MONTH")).alias("_month")
+    )
+    active = F.col("_month") == F.col("month_start")
+
+    def in_active(name: str) -> F.Column:
+        return F.when(active, F.col(name)).otherwise(F.lit(0)).cast("bigint").alias(name)
+
+    return filled.select(
+        "customer_id",
+        F.col("_month").alias("month_start"),
+        *[in_active(c) for c in ("deposits", "purchases", "withdrawals", "txns", "net_flow")],
+        F.col("balance").cast("bigint").alias("closing_balance"),
+    )
+
+
 def balance_growth_share(
     spark: SparkSession, data_dir: str, threshold: str = "5", basis: str = "net_flow"
 ) -> DataFrame:

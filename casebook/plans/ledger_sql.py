@@ -170,3 +170,26 @@ WITH n AS (
   FROM (SELECT DISTINCT * FROM customer_nodes))
 SELECT * FROM n WHERE next_start IS NOT NULL AND end_date > next_start
 """
+
+# Each customer-month from the first counted month through April 2022; activity summed within the month,
+# the balance over every transaction dated up to the month's last day.
+CUSTOMER_MONTHLY_SUMMARY_SQL = "WITH " + _COUNTED + """,
+f AS (SELECT customer_id, min(month_start) AS first_month FROM m WHERE month_start <= DATE '2022-04-01' GROUP BY 1),
+months AS (
+  SELECT customer_id, CAST(unnest(generate_series(first_month, DATE '2022-04-01', INTERVAL 1 MONTH)) AS DATE) AS month_start
+  FROM f),
+a AS (
+  SELECT months.customer_id, months.month_start,
+    sum(CASE WHEN c.txn_type = 'deposit' AND date_trunc('month', c.txn_date) = months.month_start THEN c.txn_amount ELSE 0 END) AS deposits,
+    sum(CASE WHEN c.txn_type = 'purchase' AND date_trunc('month', c.txn_date) = months.month_start THEN c.txn_amount ELSE 0 END) AS purchases,
+    sum(CASE WHEN c.txn_type = 'withdrawal' AND date_trunc('month', c.txn_date) = months.month_start THEN c.txn_amount ELSE 0 END) AS withdrawals,
+    count(*) FILTER (WHERE date_trunc('month', c.txn_date) = months.month_start) AS txns,
+    sum(CASE WHEN date_trunc('month', c.txn_date) = months.month_start THEN c.signed ELSE 0 END) AS net_flow,
+    sum(c.signed) AS closing_balance
+  FROM months JOIN c ON c.customer_id = months.customer_id AND c.txn_date <= last_day(months.month_start)
+  GROUP BY 1, 2)
+SELECT customer_id, month_start, CAST(deposits AS BIGINT) AS deposits, CAST(purchases AS BIGINT) AS purchases,
+  CAST(withdrawals AS BIGINT) AS withdrawals, CAST(txns AS BIGINT) AS txns, CAST(net_flow AS BIGINT) AS net_flow,
+  CAST(closing_balance AS BIGINT) AS closing_balance
+FROM a
+"""
