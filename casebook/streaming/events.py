@@ -44,16 +44,25 @@ VISIT_SCHEMA = (
 HOURLY_SCHEMA = "window_start timestamp_ntz, event_type int, events bigint"
 
 
-def stream_page_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest page events read as a stream; returns the clean event table as committed so far."""
+def stream_page_events(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, writers_per_date: int = 4
+) -> DataFrame:
+    """Ingest page events read as a stream; returns the clean event table as committed so far.
+
+    Before the date-partitioned sink, each micro-batch is regrouped so that every event date is
+    written by ``writers_per_date`` tasks: a batch then makes a few files per date instead of one per
+    date in every de-duplication task, and a busy date is still split over several writers.
+    """
     use_rocksdb_state(spark)
     events = stream_table(spark, data_dir, "page_events", max_files_per_trigger)
     pages = scan_table(spark, data_dir, "page_hierarchy")
     checked = check_events(events, pages)
     clean_path = output_path(spark, "stream_page_events_clean", data_dir)
     quarantine_path = output_path(spark, "stream_page_events_quarantine", data_dir)
+    writer = F.pmod(F.xxhash64("visit_id", "sequence_number", "event_time"), F.lit(writers_per_date))
     run_available(
         clean_events(checked)
+        .repartition("event_date", writer)
         .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", clean_path)
