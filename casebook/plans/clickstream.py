@@ -11,7 +11,7 @@ optimizer broadcasts by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import half_up_ratio, month_start
@@ -142,12 +142,28 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _carts_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cart adds per visit and page beside the visit's purchase events (same partitioning)."""
+def _visit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events counted per visit and page, with the visit's purchase events beside each row.
+
+    The page events are scanned and de-duplicated once.  A visit has one row here per distinct
+    page it touched (a number the site's pages bound), so the visit window stays small however
+    many events the visit holds.
+    """
     ev = unique_events(scan_table(spark, data_dir, "page_events"))
-    carts = ev.filter(_is(ADD_TO_CART)).groupBy("visit_id", "page_id").agg(F.count(F.lit(1)).alias("adds"))
-    purchases = ev.groupBy("visit_id").agg(F.count_if(_is(PURCHASE)).alias("purchases"))
-    return carts.join(purchases, "visit_id")
+    per_page = ev.groupBy("visit_id", "page_id").agg(
+        F.count_if(_is(PAGE_VIEW)).alias("views"),
+        F.count_if(_is(ADD_TO_CART)).alias("adds"),
+        F.count_if(_is(PURCHASE)).alias("page_purchases"),
+    )
+    visit_purchases = F.when(
+        F.col("visit_id").isNotNull(), F.sum("page_purchases").over(Window.partitionBy("visit_id"))
+    ).otherwise(F.lit(0))
+    return per_page.withColumn("purchases", visit_purchases)
+
+
+def _carts_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart adds per visit and page beside the visit's purchase events."""
+    return _visit_pages(spark, data_dir).filter(F.col("adds") > 0).select("visit_id", "page_id", "adds", "purchases")
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain: str = "event") -> DataFrame:
@@ -170,13 +186,7 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
 
 def _page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: views, cart adds, and cart adds made in visits with a purchase (``purchased``)."""
-    ev = unique_events(scan_table(spark, data_dir, "page_events"))
-    purchases = ev.groupBy("visit_id").agg(F.count_if(_is(PURCHASE)).alias("purchases"))
-    per_visit_page = ev.groupBy("visit_id", "page_id").agg(
-        F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(ADD_TO_CART)).alias("adds")
-    )
-    joined = per_visit_page.join(purchases, "visit_id")
-    return joined.groupBy("page_id").agg(
+    return _visit_pages(spark, data_dir).groupBy("page_id").agg(
         F.sum("views").alias("views"),
         F.sum("adds").alias("cart_adds"),
         F.sum(F.when(F.col("purchases") > 0, F.col("adds")).otherwise(0)).alias("purchased"),
