@@ -237,7 +237,9 @@ def monthly_kpis(
     running sums over the month axis give the monthly totals without
     expanding customers by months.
     """
-    lo = month_index(F.to_date(F.lit(f"{first_month}-01")))
+    first_shown = month_index(F.to_date(F.lit(f"{first_month}-01")))
+    # One month more at the front, so the first month shown has its previous month's active count.
+    lo = first_shown - 1
     hi = month_index(F.to_date(F.lit(f"{horizon}-01")))
     subs = distinct_subscriptions(spark, data_dir)
     rows = subs.withColumn("next_start", F.lead("start_date").over(_customer_order()))
@@ -276,10 +278,10 @@ def monthly_kpis(
         F.coalesce("churned", F.lit(0)).cast("bigint").alias("churned"),
     )
     prev_active = F.lag("active", 1, 0).over(Window.orderBy("m"))
-    return running.select(
+    return running.select("*", prev_active.alias("prev_active")).filter(F.col("m") >= first_shown).select(
         month_from_index("m").alias("month_start"),
         half_up_ratio("mrr_units", F.lit(1200), 2, 18).alias("mrr"),
         F.col("active").cast("bigint").alias("active"),
         "churned",
-        half_up_ratio(F.col("churned") * 100, prev_active, 2, 10).alias("churn_pct"),
+        half_up_ratio(F.col("churned") * 100, F.col("prev_active"), 2, 10).alias("churn_pct"),
     )

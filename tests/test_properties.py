@@ -162,3 +162,14 @@ def test_overlapping_ranges_equals_brute_force(spark, tmp_path):
     got = sorted((tuple(r) for r in ledger.overlapping_ranges(spark, folder).collect()), key=repr)
     assert got == _overlaps_by_brute_force(rows)
     assert got
+
+
+def test_monthly_kpis_later_first_month_keeps_previous_active_count(spark):
+    from casebook.plans import subscriptions
+
+    full = subscriptions.monthly_kpis(spark, sf_dir("0.01"))
+    later = subscriptions.monthly_kpis(spark, sf_dir("0.01"), first_month="2021-01")
+    want = normalise([tuple(r) for r in full.filter(F.col("month_start") >= F.lit(dt.date(2021, 1, 1))).collect()])
+    got = normalise([tuple(r) for r in later.collect()])
+    assert got == want and len(got) == 12
+    assert got[0][4] is not None
