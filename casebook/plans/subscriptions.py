@@ -285,3 +285,53 @@ def monthly_kpis(
         "churned",
         half_up_ratio(F.col("churned") * 100, F.col("prev_active"), 2, 10).alias("churn_pct"),
     )
+
+
+def cohort_retention(
+    spark: SparkSession, data_dir: str, months=(1, 3, 6, 12), as_of: str = "2021-12-31"
+) -> DataFrame:
+    """Per trial-start month and number of months after the trial began: customers, how many of them
+    could be observed by ``as_of``, and how many of those were on a paid plan then.
+
+    A customer's trial start is their earliest trial row; rows without a start date are ignored.
+    The plan on a check date is that of the customer's last row started on or before it.  Each row
+    is in force until the next row starts, so a check date falls in exactly one row per customer:
+    the rows are tagged with every check date they cover, without joining customers to a calendar.
+    """
+    subs = distinct_subscriptions(spark, data_dir).filter(
+        F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
+    )
+    rows = subs.select(
+        "customer_id",
+        "plan_id",
+        "start_date",
+        F.lead("start_date").over(_customer_order()).alias("next_start"),
+        F.min(F.when(F.col("plan_id") == TRIAL, F.col("start_date")))
+        .over(Window.partitionBy("customer_id"))
+        .alias("trial_start"),
+    ).filter(F.col("trial_start").isNotNull())
+    checks = F.array(
+        *[F.struct(F.lit(k).alias("months_after"), F.add_months("trial_start", k).alias("check_day")) for k in months]
+    )
+    tagged = rows.select("plan_id", "start_date", "next_start", "trial_start", F.inline(checks))
+    in_force = (F.col("start_date") <= F.col("check_day")) & (
+        F.col("next_start").isNull() | (F.col("check_day") < F.col("next_start"))
+    )
+    observed = F.col("check_day") <= F.to_date(F.lit(as_of))
+    counts = (
+        tagged.filter(in_force)
+        .groupBy(month_start("trial_start").alias("cohort_month"), F.col("months_after").cast("int").alias("months_after"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(observed).alias("observed"),
+            F.count_if(observed & F.col("plan_id").isin(*PAID_PLANS)).alias("retained"),
+        )
+    )
+    return counts.select(
+        "cohort_month",
+        "months_after",
+        "customers",
+        "observed",
+        "retained",
+        half_up_ratio(F.col("retained") * 100, "observed", 1, 5).alias("retained_pct"),
+    )

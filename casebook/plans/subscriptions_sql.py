@@ -140,3 +140,31 @@ SELECT month_start, CAST(((units * 100 * 2 + 1200) // (2 * 1200)) / 100 AS DECIM
        AS DECIMAL(10,2)) AS churn_pct
 FROM p
 """
+
+# Each trial customer checked 1, 3, 6 and 12 months after the trial start by looking up the last row started
+# on or before the check day; observed up to 2021-12-31.
+COHORT_RETENTION_SQL = """
+WITH s AS (
+  SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions
+  WHERE customer_id IS NOT NULL AND start_date IS NOT NULL),
+t AS (SELECT customer_id, min(start_date) AS trial_start FROM s WHERE plan_id = 0 GROUP BY 1),
+c AS (
+  SELECT t.customer_id, t.trial_start, k.months_after,
+    CAST(t.trial_start + to_months(k.months_after) AS DATE) AS check_day
+  FROM t CROSS JOIN (SELECT unnest([1, 3, 6, 12]) AS months_after) k),
+p AS (
+  SELECT c.*, (SELECT s.plan_id FROM s WHERE s.customer_id = c.customer_id AND s.start_date <= c.check_day
+               ORDER BY s.start_date DESC, s.plan_id DESC NULLS LAST LIMIT 1) AS plan_id
+  FROM c),
+a AS (
+  SELECT CAST(date_trunc('month', trial_start) AS DATE) AS cohort_month, months_after,
+    count(*) AS customers,
+    count(*) FILTER (WHERE check_day <= DATE '2021-12-31') AS observed,
+    count(*) FILTER (WHERE check_day <= DATE '2021-12-31' AND plan_id IN (1, 2, 3)) AS retained
+  FROM p GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_after AS INTEGER) AS months_after, CAST(customers AS BIGINT) AS customers,
+  CAST(observed AS BIGINT) AS observed, CAST(retained AS BIGINT) AS retained,
+  CAST(CASE WHEN observed = 0 THEN NULL ELSE ((retained * 1000 * 2 + observed) // (2 * observed)) / 10 END
+       AS DECIMAL(5,1)) AS retained_pct
+FROM a
+"""
