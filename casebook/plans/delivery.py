@@ -235,6 +235,38 @@ def pickup_delay(spark: SparkSession, data_dir: str, grain: str = "item") -> Dat
     return agg.select("runner_id", half_up_ratio("total", "n", 2, 10).alias("avg_minutes"))
 
 
+def courier_weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per courier and order week: delivered orders, mean pickup delay and overall speed.
+
+    The week starts on the Monday on or before the order's earliest item time.  Over the courier's
+    delivered dispatch rows of that week: ``delivered_orders`` counts distinct orders;
+    ``avg_pickup_minutes`` is the mean of whole minutes from order to pickup over rows with a pickup
+    time (2 decimals); ``kmh`` is total distance over total driving time, in km/h (2 decimals), over
+    rows with a distance and a positive duration.
+    """
+    po, ro = _load(spark, data_dir, "pizza_orders", "runner_orders")
+    ordered = po.groupBy("order_id").agg(F.min("order_time").alias("order_time")).filter(
+        F.col("order_time").isNotNull()
+    )
+    trips = delivered_trip_rows(ro).join(ordered, "order_id")
+    timed = F.col("pickup_time").isNotNull()
+    driven = F.col("distance_km").isNotNull() & (F.col("duration_min") > 0)
+    agg = trips.groupBy("runner_id", F.to_date(F.date_trunc("week", "order_time")).alias("week_start")).agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.sum(F.when(timed, _minutes(F.col("order_time"), F.col("pickup_time")).cast("bigint"))).alias("_minutes"),
+        F.count_if(timed).alias("_timed"),
+        F.sum(F.when(driven, (F.col("distance_km") * 100).cast("bigint"))).alias("_hundredths"),
+        F.sum(F.when(driven, F.col("duration_min").cast("bigint"))).alias("_driven"),
+    )
+    return agg.select(
+        "runner_id",
+        "week_start",
+        "delivered_orders",
+        half_up_ratio("_minutes", "_timed", 2, 10).alias("avg_pickup_minutes"),
+        half_up_ratio(F.col("_hundredths") * 60, F.col("_driven") * 100, 2, 10).alias("kmh"),
+    )
+
+
 def prep_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preparation minutes by the number of items in a delivered order."""
     po, ro = _load(spark, data_dir, "pizza_orders", "runner_orders")

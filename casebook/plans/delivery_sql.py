@@ -222,3 +222,23 @@ PRUNE_ORPHAN_RATINGS_SQL = """
 SELECT rating_id, order_id, rating FROM ratings ra
 WHERE EXISTS (SELECT 1 FROM runner_orders ro WHERE ro.order_id = ra.order_id)
 """
+
+COURIER_WEEKLY_PERFORMANCE_SQL = "WITH " + _TRIPS + """,
+ot AS (SELECT order_id, min(order_time) AS order_time FROM pizza_orders GROUP BY order_id),
+j AS (
+  SELECT dt.*, ot.order_time, CAST(date_trunc('week', ot.order_time) AS DATE) AS week_start
+  FROM dt JOIN ot ON ot.order_id = dt.order_id WHERE ot.order_time IS NOT NULL),
+a AS (
+  SELECT runner_id, week_start, count(DISTINCT order_id) AS delivered_orders,
+    sum((epoch_us(pickup_time) - epoch_us(order_time)) // 60000000) FILTER (WHERE pickup_time IS NOT NULL) AS mins,
+    count(*) FILTER (WHERE pickup_time IS NOT NULL) AS timed,
+    sum(CAST(distance_km * 100 AS BIGINT)) FILTER (WHERE distance_km IS NOT NULL AND duration_min > 0) AS hund,
+    sum(duration_min) FILTER (WHERE distance_km IS NOT NULL AND duration_min > 0) AS driven
+  FROM j GROUP BY runner_id, week_start)
+SELECT runner_id, week_start, CAST(delivered_orders AS BIGINT) AS delivered_orders,
+  CAST(CASE WHEN timed = 0 THEN NULL ELSE (sign(mins) * ((abs(mins) * 200 + timed) // (2 * timed))) / 100 END
+       AS DECIMAL(10,2)) AS avg_pickup_minutes,
+  CAST(CASE WHEN coalesce(driven, 0) = 0 THEN NULL
+       ELSE ((hund * 60 * 200 + driven * 100) // (2 * driven * 100)) / 100 END AS DECIMAL(10,2)) AS kmh
+FROM a
+"""

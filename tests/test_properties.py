@@ -124,6 +124,12 @@ def test_hand_worked_delivery_answers(spark, deliveries):
     assert speed == {1: 37.5, 2: 44.44, 3: 40.2}
     margin = delivery.net_margin(spark, deliveries).collect()[0]
     assert (float(margin.revenue), float(margin.courier_pay), float(margin.margin)) == (56.0, 16.02, 39.98)
+    weekly = {
+        (r.runner_id, r.week_start): (r.delivered_orders, float(r.avg_pickup_minutes), float(r.kmh))
+        for r in delivery.courier_weekly_performance(spark, deliveries).collect()
+    }
+    # Runner 1: 40 km in 32 + 27 minutes; runner 2: the repeated dispatch row counts once.
+    assert weekly == {(1, dt.date(2024, 1, 1)): (2, 10.0, 40.68), (2, dt.date(2024, 1, 1)): (1, 26.0, 40.2)}
 
 
 def _overlaps_by_brute_force(rows):
