@@ -34,3 +34,12 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<user_id:bigint>" in _plan(clickstream.user_count(spark, sf_dir("0.01")))
     plan = _plan(ledger.region_allocation(spark, sf_dir("0.01")))
     assert "ReadSchema: struct<customer_id:bigint,region_id:int,node_id:int>" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [clickstream.product_funnel, clickstream.category_purchase_funnel, clickstream.top_purchased_products]
+)
+def test_funnels_scan_page_events_once(spark, job):
+    plan = _plan(job(spark, sf_dir("0.01")))
+    assert plan.count("page_events.parquet") == 1, plan
+

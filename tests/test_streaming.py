@@ -85,6 +85,20 @@ def test_page_events_resume_without_loss_or_doubling(spark, folder):
     assert batch.count() == 7
 
 
+
+def test_each_streamed_event_date_is_written_by_the_chosen_writers(spark, folder):
+    from casebook.session import output_path
+
+    for i, rows in enumerate(EVENT_FILES):
+        _write_part(spark, folder, "page_events", rows, i)
+    events.stream_page_events(spark, folder, writers_per_date=1)
+    clean = output_path(spark, "stream_page_events_clean", folder)
+    dates = [d for d in os.listdir(clean) if d.startswith("event_date=")]
+    assert len(dates) == 2
+    for d in dates:
+        files = [f for f in os.listdir(os.path.join(clean, d)) if f.endswith(".parquet")]
+        assert len(files) == 1, (d, files)
+
 def test_visit_summary_resume_equals_batch(spark, folder):
     _write_part(spark, folder, "page_events", EVENT_FILES[0], 0)
     events.stream_visit_summary(spark, folder)
