@@ -169,24 +169,64 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched rows both ways between events and users (cookie) and events and pages (page id)."""
+    """Unmatched rows both ways between events and users (cookie) and events and pages (page id).
+
+    The event table is read twice, not once per check: one pass tests every event's cookie and page
+    together (left joins to the distinct known keys), and one pass collects the distinct cookie and
+    page keys of events, against which users and pages are anti-joined in a single join.
+    """
     ev = scan_table(spark, data_dir, "page_events")
     users = scan_table(spark, data_dir, "site_users")
     pages = scan_table(spark, data_dir, "page_hierarchy")
     event_ref = F.concat_ws(":", F.col("visit_id"), F.col("sequence_number").cast("string"))
 
-    def shaped(df, check, key, ref):
-        return df.select(F.lit(check).alias("check"), key.cast("string").alias("key_value"), ref.alias("row_ref"))
-
-    event_cookie = ev.join(users.select("cookie_id").distinct(), "cookie_id", "left_anti")
-    user_cookie = users.join(ev.select("cookie_id").distinct(), "cookie_id", "left_anti")
-    event_page = ev.join(pages.select("page_id"), "page_id", "left_anti")
-    page_unused = pages.join(ev.select("page_id").distinct(), "page_id", "left_anti")
-    return _union(
-        [
-            shaped(event_cookie, "event_cookie", F.col("cookie_id"), event_ref),
-            shaped(user_cookie, "user_cookie", F.col("cookie_id"), F.col("user_id").cast("string")),
-            shaped(event_page, "event_page", F.col("page_id"), event_ref),
-            shaped(page_unused, "page_unused", F.col("page_id"), F.col("page_id").cast("string")),
-        ]
+    known_cookies = users.select("cookie_id").distinct().withColumn("_has_user", F.lit(True))
+    known_pages = pages.select("page_id").distinct().withColumn("_has_page", F.lit(True))
+    tested = (
+        ev.select("cookie_id", "page_id", event_ref.alias("row_ref"))
+        .join(known_cookies, "cookie_id", "left")
+        .join(known_pages, "page_id", "left")
+    )
+    event_rows = tested.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("event_cookie").alias("check"),
+                    F.col("cookie_id").alias("key_value"),
+                    "row_ref",
+                    F.col("_has_user").isNull().alias("_orphan"),
+                ),
+                F.struct(
+                    F.lit("event_page").alias("check"),
+                    F.col("page_id").cast("string").alias("key_value"),
+                    "row_ref",
+                    F.col("_has_page").isNull().alias("_orphan"),
+                ),
+            )
+        )
+    ).filter(F.col("_orphan")).drop("_orphan")
+
+    event_keys = ev.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("user_cookie").alias("check"), F.col("cookie_id").alias("key_value")),
+                F.struct(F.lit("page_unused").alias("check"), F.col("page_id").cast("string").alias("key_value")),
+            )
+        )
+    ).filter(F.col("key_value").isNotNull()).distinct()
+    dimension_rows = users.select(
+        F.lit("user_cookie").alias("check"), F.col("cookie_id").alias("key_value"), F.col("user_id").cast("string").alias("row_ref")
+    ).unionByName(
+        pages.select(
+            F.lit("page_unused").alias("check"),
+            F.col("page_id").cast("string").alias("key_value"),
+            F.col("page_id").cast("string").alias("row_ref"),
+        )
+    )
+    # A left join and a NULL test rather than an anti join: the optimizer would push an anti join into
+    # both sides of the union and read the events once more for each.
+    seen = event_keys.withColumn("_seen", F.lit(True))
+    unused = (
+        dimension_rows.join(seen, ["check", "key_value"], "left").filter(F.col("_seen").isNull()).drop("_seen")
     )
+    return event_rows.select("check", "key_value", "row_ref").unionByName(unused)

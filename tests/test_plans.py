@@ -43,3 +43,9 @@ def test_funnels_scan_page_events_once(spark, job):
     plan = _plan(job(spark, sf_dir("0.01")))
     assert plan.count("page_events.parquet") == 1, plan
 
+
+
+def test_orphan_audit_reads_events_twice(spark):
+    from casebook.plans import audits
+
+    assert _plan(audits.orphan_keys(spark, sf_dir("0.01"))).count("page_events.parquet") == 2
