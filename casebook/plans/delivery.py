@@ -480,31 +480,34 @@ def signups_by_week(couriers: DataFrame, anchor: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of ratings rows breaking each declared rule; every rule always present."""
+    """Counts of ratings rows breaking each declared rule; every rule always present.
+
+    The four order-keyed rules come from one aggregate per order id (joined once to the known
+    orders); the primary-key rule needs one aggregate per rating id.  No rule rescans the ratings.
+    """
     ratings, ro = _load(spark, data_dir, "ratings", "runner_orders")
-    by_id = ratings.groupBy("rating_id").agg(F.count(F.lit(1)).alias("n"))
-    pk = by_id.agg(
-        F.coalesce(F.sum(F.when(F.col("rating_id").isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias(
-            "violations"
+    per_order = ratings.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("order_id").isNull() | F.col("rating").isNull()).alias("nulls"),
+        F.count_if(~F.col("rating").between(1, 5)).alias("out_of_range"),
+    )
+    known = ro.select("order_id").distinct().withColumn("_known", F.lit(True))
+    by_order = per_order.join(known, "order_id", "left").agg(
+        F.sum("nulls").alias("not_null"),
+        F.sum("out_of_range").alias("range"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("n"))).alias("foreign_key"),
+        F.sum(F.when(F.col("order_id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("one_per_order"),
+    )
+    per_id = ratings.groupBy("rating_id").agg(F.count(F.lit(1)).alias("n"))
+    by_id = per_id.agg(F.sum(F.when(F.col("rating_id").isNull() | (F.col("n") > 1), F.col("n"))).alias("primary_key"))
+
+    def rules(df: DataFrame, names) -> DataFrame:
+        return df.select(
+            F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in names]))
         )
-    ).select(F.lit("primary_key").alias("rule"), "violations")
-    not_null = ratings.agg(
-        F.count_if(F.col("order_id").isNull() | F.col("rating").isNull()).alias("violations")
-    ).select(F.lit("not_null").alias("rule"), "violations")
-    rng = ratings.agg(F.count_if(~F.col("rating").between(1, 5)).alias("violations")).select(
-        F.lit("range").alias("rule"), "violations"
-    )
-    fk = (
-        ratings.join(ro.select("order_id").distinct(), "order_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit("foreign_key").alias("rule"), "violations")
-    )
-    by_order = ratings.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    one = by_order.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations")).select(
-        F.lit("one_per_order").alias("rule"), "violations"
-    )
-    out = pk.unionByName(not_null).unionByName(rng).unionByName(fk).unionByName(one)
-    return out.select("rule", F.col("violations").cast("bigint").alias("violations"))
+
+    out = rules(by_id, ["primary_key"]).unionByName(rules(by_order, ["not_null", "range", "foreign_key", "one_per_order"]))
+    return out.select("rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def prune_orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
