@@ -471,7 +471,7 @@ def overlapping_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     days = days.withColumn(
         "_next_day", F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
     ).withColumnsRenamed({"customer_id": "_cid", "start_date": "_sd"})
-    same_day = (F.col("customer_id") == F.col("_cid")) & F.col("start_date").eqNullSafe(F.col("_sd"))
+    same_day = F.col("customer_id").eqNullSafe(F.col("_cid")) & F.col("start_date").eqNullSafe(F.col("_sd"))
     nxt = n.join(days, same_day).withColumn(
         "next_start", F.when(tail.eqNullSafe(F.col("_last")), F.col("_next_day")).otherwise(F.col("start_date"))
     )

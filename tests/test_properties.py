@@ -149,7 +149,7 @@ def _overlaps_by_brute_force(rows):
 
 def test_overlapping_ranges_equals_brute_force(spark, tmp_path):
     d = dt.date
-    # Made-up assignments: several starting on one day, exact repeats, open ends, NULL dates.
+    # Made-up assignments: several starting on one day, exact repeats, open ends, NULL dates and customers.
     rows = [
         (1, 1, 1, d(2022, 1, 1), d(2022, 1, 10)),
         (1, 2, 3, d(2022, 1, 1), d(2022, 1, 5)),
@@ -162,6 +162,8 @@ def test_overlapping_ranges_equals_brute_force(spark, tmp_path):
         (2, 4, 4, d(2022, 1, 20), d(2022, 3, 1)),
         (2, 5, 5, d(2022, 2, 1), d(9999, 12, 31)),
         (3, 1, 1, d(2022, 4, 1), d(9999, 12, 31)),
+        (None, 1, 1, d(2022, 1, 1), d(2022, 2, 1)),
+        (None, 2, 2, d(2022, 1, 15), d(2022, 3, 1)),
     ]
     folder = str(tmp_path / "nodes")
     write_table(spark, folder, "customer_nodes", rows)
