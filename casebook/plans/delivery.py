@@ -376,26 +376,31 @@ def revenue_with_extras(
     ``scope='all'`` charges extras on every item, cancelled orders included;
     ``'delivered'`` only on delivered items.
     """
-    po, ro, toppings = _load(spark, data_dir, "pizza_orders", "runner_orders", "pizza_toppings")
-    delivered = delivered_items(po, ro)
-    if scope == "all":
-        charged_items = po
-    elif scope == "delivered":
-        charged_items = delivered
-    else:
+    if scope not in ("all", "delivered"):
         raise ValueError(f"scope must be 'all' or 'delivered', not {scope!r}")
-    charged_ids = toppings.filter(
-        F.lower(F.trim("topping_name")).contains(charged.lower())
-    ).select(F.col("topping_id").alias("extra_id")).distinct()
-    extras = charged_items.select(F.explode(id_list("extras")).alias("extra_id"))
-    fees = extras.join(charged_ids, "extra_id", "left_semi").select(
-        F.lit(0).alias("revenue"), F.lit(fee).alias("fee")
-    )
-    prices = delivered.select(item_price().alias("revenue"), F.lit(0).alias("fee"))
-    # One global aggregate over both contributions, so no join of one-row results.
-    totals = prices.unionByName(fees).agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("item_revenue"),
-        F.coalesce(F.sum("fee"), F.lit(0)).cast("bigint").alias("extras_fee"),
+    po, ro, toppings = _load(spark, data_dir, "pizza_orders", "runner_orders", "pizza_toppings")
+    charged_ids = (
+        toppings.filter(F.lower(F.trim("topping_name")).contains(charged.lower()))
+        .select(F.col("topping_id").alias("extra_id"))
+        .distinct()
+        .withColumn("_charged", F.lit(True))
+    )
+    delivered = delivered_order_ids(ro).withColumn("_delivered", F.lit(True))
+    # One pass over the items: each item becomes one row per extra (or one row without extras); the
+    # price counts on the item's first row only, the fee on every charged extra.
+    rows = po.join(delivered, "order_id", "left").select(
+        item_price().alias("price"),
+        F.col("_delivered").isNotNull().alias("delivered"),
+        F.posexplode_outer(id_list("extras")).alias("pos", "extra_id"),
+    )
+    # The topping lookup is a fixed catalogue of a few rows; broadcasting it keeps the few extra ids
+    # (and the NULL id of items without extras) from concentrating rows in a shuffle.
+    tagged = rows.join(F.broadcast(charged_ids), "extra_id", "left")
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    fee_due = F.col("_charged").isNotNull() & (F.lit(scope == "all") | F.col("delivered"))
+    totals = tagged.agg(
+        F.coalesce(F.sum(F.when(F.col("delivered") & first_row, F.col("price"))), F.lit(0)).cast("bigint").alias("item_revenue"),
+        F.coalesce(F.sum(F.when(fee_due, F.lit(fee))), F.lit(0)).cast("bigint").alias("extras_fee"),
     )
     return totals.withColumn("total", F.col("item_revenue") + F.col("extras_fee"))
 

@@ -181,3 +181,15 @@ def test_monthly_kpis_later_first_month_keeps_previous_active_count(spark):
     got = normalise([tuple(r) for r in later.collect()])
     assert got == want and len(got) == 12
     assert got[0][4] is not None
+
+
+def test_revenue_with_extras_charges_by_scope(spark, tmp_path):
+    folder = str(tmp_path / "fees")
+    # Made-up rows: the hand-worked items plus a cheese extra on the cancelled order.
+    write_table(spark, folder, "pizza_orders", ITEMS + [(4, 103, 2, None, "5", dt.datetime(2024, 1, 3, 20, 0, 0))])
+    write_table(spark, folder, "runner_orders", TRIPS)
+    write_table(spark, folder, "pizza_toppings", [(1, "Bacon"), (5, " CHEESE "), (6, "Mushrooms")])
+    every = delivery.revenue_with_extras(spark, folder).collect()[0]
+    delivered_only = delivery.revenue_with_extras(spark, folder, scope="delivered").collect()[0]
+    assert tuple(every) == (56, 3, 59)
+    assert tuple(delivered_only) == (56, 2, 58)
