@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import parse_short_date
 from casebook.operators import quality
-from casebook.sources import scan_table
+from casebook.sources import lookup_table, scan_table
 
 RAW_TABLES = (
     "page_events",
@@ -177,7 +177,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ev = scan_table(spark, data_dir, "page_events")
     users = scan_table(spark, data_dir, "site_users")
-    pages = scan_table(spark, data_dir, "page_hierarchy")
+    pages = lookup_table(spark, data_dir, "page_hierarchy")
     event_ref = F.concat_ws(":", F.col("visit_id"), F.col("sequence_number").cast("string"))
 
     known_cookies = users.select("cookie_id").distinct().withColumn("_has_user", F.lit(True))

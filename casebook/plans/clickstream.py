@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casebook.functions import half_up_ratio, month_start
 from casebook.operators.relational import expand_series, ranked_top
 from casebook.session import output_path
-from casebook.sources import replace_table, scan_table
+from casebook.sources import lookup_table, replace_table, scan_table
 
 # Event type codes and their names.
 EVENT_NAMES = [
@@ -127,14 +127,14 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 3, event_type: int |
         ev = ev.filter(_is(event_type))
     counts = ev.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
     top = ranked_top(counts, "events", "page_id", k)
-    pages = scan_table(spark, data_dir, "page_hierarchy").select("page_id", "page_name")
+    pages = lookup_table(spark, data_dir, "page_hierarchy").select("page_id", "page_name")
     return top.join(pages, "page_id", "left").select("position", "page_id", "page_name", "events")
 
 
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and cart adds per product category."""
     ev = distinct_events(spark, data_dir)
-    pages = scan_table(spark, data_dir, "page_hierarchy").filter(F.col("product_category").isNotNull())
+    pages = lookup_table(spark, data_dir, "page_hierarchy").filter(F.col("product_category").isNotNull())
     joined = ev.join(pages.select("page_id", "product_category"), "page_id")
     return joined.groupBy("product_category").agg(
         F.count_if(_is(PAGE_VIEW)).cast("bigint").alias("views"),
@@ -175,7 +175,7 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
     _check_grain(grain)
     joined = _carts_with_purchases(spark, data_dir).filter(F.col("purchases") > 0)
     weight = F.col("adds") * (F.col("purchases") if grain == "event" else F.lit(1))
-    pages = scan_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
+    pages = lookup_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
     per_product = (
         joined.join(pages.select("page_id", "product_id", "page_name"), "page_id")
         .groupBy("product_id", "page_name")
@@ -204,7 +204,7 @@ def _funnel_columns() -> list[F.Column]:
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product page: views, cart adds, and cart adds purchased or abandoned."""
-    pages = scan_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
+    pages = lookup_table(spark, data_dir, "page_hierarchy").filter(F.col("product_id").isNotNull())
     out = pages.select("page_id", "product_id", "page_name", "product_category").join(
         _page_funnel(spark, data_dir), "page_id", "left"
     )
@@ -217,7 +217,7 @@ def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the per-page totals (one row per page) meet the page lookup, so the
     category roll-up adds no shuffle of events.
     """
-    pages = scan_table(spark, data_dir, "page_hierarchy").filter(
+    pages = lookup_table(spark, data_dir, "page_hierarchy").filter(
         F.col("product_id").isNotNull() & F.col("product_category").isNotNull()
     )
     joined = pages.select("page_id", "product_category").join(_page_funnel(spark, data_dir), "page_id", "left")
@@ -276,7 +276,7 @@ def finish_visits(rollup: DataFrame, users: DataFrame) -> DataFrame:
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one row per visit: person, start, event counts, purchase flag, carted products."""
     ev = unique_events(scan_table(spark, data_dir, "page_events"))
-    pages = scan_table(spark, data_dir, "page_hierarchy")
+    pages = lookup_table(spark, data_dir, "page_hierarchy")
     users = scan_table(spark, data_dir, "site_users")
     out = finish_visits(visit_rollup(ev, pages), users)
     return replace_table(out, output_path(spark, "visit_summary", data_dir))

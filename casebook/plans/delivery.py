@@ -27,7 +27,7 @@ from casebook.functions import (
 )
 from casebook.operators.relational import top_k
 from casebook.session import output_path
-from casebook.sources import replace_table, scan_table
+from casebook.sources import lookup_table, replace_table, scan_table
 
 # Fixed item prices: product 1 costs 12, every other product 10.
 PREMIUM_PIZZA_ID = 1
@@ -378,7 +378,8 @@ def revenue_with_extras(
     """
     if scope not in ("all", "delivered"):
         raise ValueError(f"scope must be 'all' or 'delivered', not {scope!r}")
-    po, ro, toppings = _load(spark, data_dir, "pizza_orders", "runner_orders", "pizza_toppings")
+    po, ro = _load(spark, data_dir, "pizza_orders", "runner_orders")
+    toppings = lookup_table(spark, data_dir, "pizza_toppings")
     charged_ids = (
         toppings.filter(F.lower(F.trim("topping_name")).contains(charged.lower()))
         .select(F.col("topping_id").alias("extra_id"))
@@ -393,8 +394,8 @@ def revenue_with_extras(
         F.col("_delivered").isNotNull().alias("delivered"),
         F.posexplode_outer(id_list("extras")).alias("pos", "extra_id"),
     )
-    # The topping lookup is a fixed catalogue of a few rows; broadcasting it keeps the few extra ids
-    # (and the NULL id of items without extras) from concentrating rows in a shuffle.
+    # The charged ids come from the size-checked topping lookup; broadcasting them keeps the few extra
+    # ids (and the NULL id of items without extras) from concentrating rows in a shuffle.
     tagged = rows.join(F.broadcast(charged_ids), "extra_id", "left")
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     fee_due = F.col("_charged").isNotNull() & (F.lit(scope == "all") | F.col("delivered"))

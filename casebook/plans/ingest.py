@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.session import output_path
-from casebook.sources import replace_table, scan_table
+from casebook.sources import lookup_table, replace_table, scan_table
 
 EVENT_COLUMNS = ["visit_id", "cookie_id", "page_id", "event_type", "sequence_number", "event_time"]
 CLEAN_COLUMNS = EVENT_COLUMNS + ["event_date"]
@@ -51,7 +51,7 @@ def quarantined_events(checked: DataFrame) -> DataFrame:
 def ingest_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine and the clean event table (partitioned by event date) and return the clean rows."""
     events = scan_table(spark, data_dir, "page_events")
-    pages = scan_table(spark, data_dir, "page_hierarchy")
+    pages = lookup_table(spark, data_dir, "page_hierarchy")
     checked = check_events(events, pages)
     replace_table(quarantined_events(checked), output_path(spark, "page_events_quarantine", data_dir))
     # Range-partition by time (then visit): each task holds a contiguous stretch of dates, so the

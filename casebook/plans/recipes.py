@@ -16,7 +16,7 @@ from casebook.functions import id_list
 from casebook.operators.relational import ordered_string_agg, surrogate_key
 from casebook.plans.delivery import delivered_items
 from casebook.session import output_path
-from casebook.sources import replace_table, scan_table
+from casebook.sources import lookup_table, replace_table, scan_table
 
 # Separator of names inside a component list or label.
 NAME_SEP = ", "
@@ -74,8 +74,8 @@ def clean_pizza_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct component names of each product's recipe as one string."""
-    recipes = recipe_lists(scan_table(spark, data_dir, "pizza_recipes"))
-    names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
+    recipes = recipe_lists(lookup_table(spark, data_dir, "pizza_recipes"))
+    names = topping_names(lookup_table(spark, data_dir, "pizza_toppings"))
     exploded = recipes.select("pizza_id", F.explode("recipe").alias("topping_id"))
     joined = exploded.join(names, "topping_id").groupBy("pizza_id").agg(
         ordered_string_agg(
@@ -87,7 +87,7 @@ def standard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _popular(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     po = scan_table(spark, data_dir, "pizza_orders")
-    names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
+    names = topping_names(lookup_table(spark, data_dir, "pizza_toppings"))
     counts = po.select(F.explode(id_list(column)).alias("topping_id")).groupBy("topping_id").agg(
         F.count(F.lit(1)).alias("times")
     )
@@ -111,8 +111,8 @@ def item_label(spark: SparkSession, data_dir: str) -> DataFrame:
     when the product has no recipe row.
     """
     items = numbered_items(scan_table(spark, data_dir, "pizza_orders"))
-    recipes = scan_table(spark, data_dir, "pizza_recipes").select("pizza_id", "pizza_name")
-    names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
+    recipes = lookup_table(spark, data_dir, "pizza_recipes").select("pizza_id", "pizza_name")
+    names = topping_names(lookup_table(spark, data_dir, "pizza_toppings"))
     entries = F.concat(
         F.transform("extras", lambda x, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"), x.alias("topping_id"))),
         F.transform("exclusions", lambda x, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"), x.alias("topping_id"))),
@@ -148,8 +148,8 @@ def item_components(spark: SparkSession, data_dir: str, off_recipe: bool = False
     recipe (and not excluded) are listed too.
     """
     items = numbered_items(scan_table(spark, data_dir, "pizza_orders"))
-    recipes = recipe_lists(scan_table(spark, data_dir, "pizza_recipes"))
-    names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
+    recipes = recipe_lists(lookup_table(spark, data_dir, "pizza_recipes"))
+    names = topping_names(lookup_table(spark, data_dir, "pizza_toppings"))
     with_recipe = items.join(recipes, "pizza_id", "left").withColumn(
         "recipe", F.coalesce("recipe", F.array().cast("array<int>"))
     )
@@ -187,8 +187,8 @@ def component_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of each topping used by delivered items: kept recipe toppings plus every extra."""
     po = scan_table(spark, data_dir, "pizza_orders")
     ro = scan_table(spark, data_dir, "runner_orders")
-    recipes = recipe_lists(scan_table(spark, data_dir, "pizza_recipes")).select("pizza_id", "recipe")
-    names = topping_names(scan_table(spark, data_dir, "pizza_toppings"))
+    recipes = recipe_lists(lookup_table(spark, data_dir, "pizza_recipes")).select("pizza_id", "recipe")
+    names = topping_names(lookup_table(spark, data_dir, "pizza_toppings"))
     items = delivered_items(po, ro).select(
         "pizza_id", id_list("exclusions").alias("exclusions"), id_list("extras").alias("extras")
     )

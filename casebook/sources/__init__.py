@@ -1,10 +1,11 @@
 """Table scans under declared schemas, and table sinks."""
 
-from casebook.sources.tables import RAW_SCHEMAS, scan_table, table_path, typed_load
+from casebook.sources.tables import RAW_SCHEMAS, lookup_table, scan_table, table_path, typed_load
 from casebook.sources.sinks import append_query, materialize, replace_table
 
 __all__ = [
     "RAW_SCHEMAS",
+    "lookup_table",
     "scan_table",
     "table_path",
     "typed_load",

@@ -58,6 +58,24 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+# Fixed lookups: small catalogues that do not grow with the data.
+FIXED_LOOKUPS = ("page_hierarchy", "pizza_recipes", "pizza_toppings")
+LOOKUP_MAX_ROWS = 10_000
+
+
+def lookup_table(spark: SparkSession, data_dir: str, name: str, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """A lookup table marked for broadcast once a check shows it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table comes back unmarked, and the
+    optimizer chooses the join from its measured size.  Joining a large table to a lookup of a few
+    keys by a shuffle would send each key's rows to one task, which the broadcast avoids.
+    """
+    df = scan_table(spark, data_dir, name)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def typed_load(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Coerce text-typed rows to a declared schema; values that do not convert become NULL."""
     if isinstance(schema, str):

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from casebook.plans.clickstream import VISIT_SUMMARY_COLUMNS, finish_visits, visit_rollup
 from casebook.plans.ingest import CLEAN_COLUMNS, EVENT_COLUMNS, check_events, clean_events, quarantined_events
 from casebook.session import checkpoint_path, output_path
-from casebook.sources import scan_table
+from casebook.sources import lookup_table, scan_table
 from casebook.streaming.common import (
     changelog_writer,
     current_rows,
@@ -55,7 +55,7 @@ def stream_page_events(
     """
     use_rocksdb_state(spark)
     events = stream_table(spark, data_dir, "page_events", max_files_per_trigger)
-    pages = scan_table(spark, data_dir, "page_hierarchy")
+    pages = lookup_table(spark, data_dir, "page_hierarchy")
     checked = check_events(events, pages)
     clean_path = output_path(spark, "stream_page_events_clean", data_dir)
     quarantine_path = output_path(spark, "stream_page_events_quarantine", data_dir)
@@ -86,7 +86,7 @@ def stream_visit_summary(spark: SparkSession, data_dir: str, max_files_per_trigg
     """Maintain the per-visit summary from page events read as a stream; returns the current summary."""
     use_rocksdb_state(spark)
     events = stream_table(spark, data_dir, "page_events", max_files_per_trigger).select(*EVENT_COLUMNS)
-    pages = scan_table(spark, data_dir, "page_hierarchy")
+    pages = lookup_table(spark, data_dir, "page_hierarchy")
     users = scan_table(spark, data_dir, "site_users")
     rollup = visit_rollup(events.dropDuplicates(EVENT_COLUMNS), pages)
     log_path = output_path(spark, "stream_visit_summary_log", data_dir)

@@ -49,3 +49,22 @@ def test_orphan_audit_reads_events_twice(spark):
     from casebook.plans import audits
 
     assert _plan(audits.orphan_keys(spark, sf_dir("0.01"))).count("page_events.parquet") == 2
+
+
+def test_fixed_lookups_broadcast_without_size_statistics(spark):
+    from casebook.plans import audits, ingest, recipes
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs = [clickstream.category_funnel, clickstream.events_by_type, audits.orphan_keys, recipes.component_usage]
+        for job in jobs:
+            plan = _plan(job(spark, sf_dir("0.01")))
+            assert "BroadcastHashJoin" in plan, job.__name__
+        checked = ingest.check_events(
+            clickstream.scan_table(spark, sf_dir("0.01"), "page_events"),
+            clickstream.lookup_table(spark, sf_dir("0.01"), "page_hierarchy"),
+        )
+        assert "BroadcastHashJoin" in _plan(checked)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
