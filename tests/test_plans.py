@@ -68,3 +68,18 @@ def test_fixed_lookups_broadcast_without_size_statistics(spark):
         assert "BroadcastHashJoin" in _plan(checked)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_lookup_over_the_bound_is_left_to_the_optimizer(spark):
+    from casebook.sources import lookup_table, scan_table
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = scan_table(spark, sf_dir("0.01"), "page_events")
+        small = lookup_table(spark, sf_dir("0.01"), "page_hierarchy")
+        large = lookup_table(spark, sf_dir("0.01"), "page_hierarchy", max_rows=2)
+        assert "BroadcastHashJoin" in _plan(events.join(small, "page_id"))
+        assert "BroadcastHashJoin" not in _plan(events.join(large, "page_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
