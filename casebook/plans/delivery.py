@@ -13,7 +13,7 @@ to broadcast by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import (
@@ -116,14 +116,20 @@ def order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries_per_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct delivered orders per courier."""
+    """Distinct delivered orders per courier.
+
+    One pass: dispatch rows are reduced to one row per (order, courier) with whether any of them is
+    uncancelled; an order counts as delivered when any of its rows is, which a window over the
+    order's few courier rows tells.
+    """
     (ro,) = _load(spark, data_dir, "runner_orders")
-    assigned = ro.select("order_id", "runner_id").distinct()
-    return (
-        assigned.join(delivered_order_ids(ro), "order_id", "left_semi")
-        .groupBy("runner_id")
-        .agg(F.count(F.lit(1)).alias("delivered"))
+    pairs = (
+        ro.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id", "runner_id")
+        .agg(F.max(is_placeholder("cancellation")).alias("_row_delivered"))
     )
+    flagged = pairs.withColumn("_delivered", F.max("_row_delivered").over(Window.partitionBy("order_id")))
+    return flagged.filter(F.col("_delivered")).groupBy("runner_id").agg(F.count(F.lit(1)).alias("delivered"))
 
 
 def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
