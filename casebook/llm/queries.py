@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 
 from casebook.llm.byte_bpe import encode_texts, read_ranks
 from casebook.llm.decontaminate import mark_contaminated
+from casebook.llm.near_duplicates import near_duplicates
+from casebook.llm.packing import pack_tokens
+from casebook.llm.pseudonyms import pseudonymize
+from casebook.llm.quality import score_quality
+from casebook.llm.repeated_lines import remove_repeated_lines
+from casebook.llm.secrets import credential_examples, find_secrets
 from casebook.llm.sharding import assign_shards
+from casebook.llm.vector_search import top_inner_products
 from casebook.sources import scan_table
 
 SHARDS = 40
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The first id that the vocabulary leaves free.
+END_OF_TEXT = 50256
+#: Names the setting with the secret key of the pseudonyms; without it they can be reproduced by anyone.
+PSEUDONYM_KEY = "casebook.pseudonym.key"
 
 
 def vocabulary_path() -> str:
@@ -29,6 +40,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 percent of their three-word shingles."""
+    groups = near_duplicates(scan_table(spark, data_dir, "documents"), words_each=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of highest inner product."""
+    return top_inner_products(scan_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return remove_repeated_lines(scan_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark passages, and how much of them."""
     marked = mark_contaminated(scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "benchmark"))
@@ -37,6 +64,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data, under the key in ``casebook.pseudonym.key``."""
+    return pseudonymize(scan_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "casebook"))
+
+
+def good_documents(labels: DataFrame) -> DataFrame:
+    """Labels as the quality classifier takes them: good documents have good quality and aren't toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, and whether it is accepted."""
+    return score_quality(scan_table(spark, data_dir, "documents"), good_documents(scan_table(spark, data_dir, "labels")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as rows of 2048 token ids."""
+    return pack_tokens(scan_table(spark, data_dir, "documents"), read_ranks(vocabulary_path()), END_OF_TEXT)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in all documents."""
+    docs = scan_table(spark, data_dir, "documents")
+    return find_secrets(docs, credential_examples(docs))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     return encode_texts(scan_table(spark, data_dir, "documents"), read_ranks(vocabulary_path()), with_ids=False)
