@@ -11,7 +11,8 @@ Sets are similar if their intersection is at least a given share of their union
 
 In a group of sets with one signature, each is first compared with the set that shares most signatures.  Usually that
 links the group.  Where it does not, the group is sorted by size, cut into tiles, and the tiles are compared with each
-other, leaving out pairs that are linked already.
+other, leaving out pairs that are linked already.  Of the sets that may link it to another component, a set is first
+compared with the closest by bitmap; more follow until it is linked or all are compared.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def _bitmaps(shingles: np.ndarray, first: np.ndarray, wanted: np.ndarray, bands:
     out: list[bytes | None] = [None] * len(wanted)
     for i in np.flatnonzero(wanted).tolist():
         own = shingles[first[i] : first[i + 1]]
-        bits = 1 << max(6, int(4 * bands.most_different(2 * len(own))).bit_length())
+        bits = 1 << max(6, int(16 * bands.most_different(2 * len(own))).bit_length())
         odd = np.bincount((own & _U(bits - 1)).astype(np.int64), minlength=bits) & 1
         out[i] = np.packbits(odd.astype(np.uint8)).tobytes()
     return out
@@ -167,13 +168,14 @@ def _compare_bitmaps(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return compare
 
 
-def _compare_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compares the two tiles of each run of rows with equal keys, and gives the pairs that may be similar.
+def _compare_tiles(percent: int, closest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares the two tiles of each run of rows with equal keys, and gives pairs that may be similar.
 
+    Each set is paired with the ``closest`` of each other component; ``more`` tells whether there are others.
     Rows: key of the tile pair, whether the row is of the second tile, set, component, size, bitmap.
     """
 
-    def tile_pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    def tile_pairs(rows: list[tuple]) -> np.ndarray:
         second = np.array([r[1] for r in rows])
         nodes, parts, sizes = (np.array([r[i] for r in rows], dtype=np.int64) for i in (2, 3, 4))
         shortest = min(len(r[5]) for r in rows)
@@ -184,19 +186,25 @@ def _compare_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for i in left.tolist():
             near = right[(parts[right] != parts[i]) & (sizes[right] * 100 >= sizes[i] * percent) & (sizes[i] * 100 >= sizes[right] * percent)]
             differ = np.bitwise_count(bitmaps[near] ^ bitmaps[i]).sum(axis=1)
-            near = near[_may_be_similar(sizes[near], sizes[i], differ, percent)]
-            found.append(np.stack([np.full(len(near), nodes[i]), nodes[near]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        return np.unique(np.sort(pairs, axis=0), axis=1)
+            similar = _may_be_similar(sizes[near], sizes[i], differ, percent)
+            near, differ = near[similar], differ[similar]
+            order = np.lexsort((nodes[near], differ, parts[near]))
+            near = near[order]
+            place = np.arange(len(near)) - np.searchsorted(parts[near], parts[near])  # within its component
+            more = np.full(len(near), (place >= closest).any())
+            found.append(np.stack([np.full(len(near), nodes[i]), nodes[near], more])[:, place < closest])
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), dtype=np.int64)
+        pairs[:2] = np.sort(pairs[:2], axis=0)
+        return np.unique(pairs, axis=1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run: list[tuple] = []
         found: list[np.ndarray] = []
 
         def pairs() -> pa.RecordBatch:
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            a, b, more = np.unique(np.concatenate(found, axis=1), axis=1)
             found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(more == 1)], ["a", "b", "more"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -257,11 +265,18 @@ def near_duplicates(
 
         links = _verified(_pairs_with_centre(groups), known, texts, scratch, words_each, percent)
         parts = connected_components(links, scratch)
-        open_tiles = _open_tiles(groups, parts, known, scratch)
-        if not open_tiles.isEmpty():
-            pairs = open_tiles.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_tiles(percent), "a bigint, b bigint")
-            more = _verified(scratch.keep(pairs.distinct()), known, texts, scratch, words_each, percent, compared=True)
-            parts = connected_components(links.unionByName(more), scratch)
+        closest = 2
+        while True:
+            tiles = _open_tiles(groups, parts, known, scratch).repartition("key").sortWithinPartitions("key")
+            pairs = scratch.keep(tiles.mapInArrow(_compare_tiles(percent, closest), "a bigint, b bigint, more boolean"))
+            if pairs.isEmpty():
+                break
+            new = _verified(pairs.select("a", "b").distinct(), known, texts, scratch, words_each, percent, compared=True)
+            links = links.unionByName(new)
+            parts = connected_components(links, scratch)
+            if pairs.filter("more").isEmpty():
+                break
+            closest *= 8
 
         sets = sets.select("id", "doc_key", "size", "node").join(parts, "node", "left")
         # Documents without shingles are groups of their own.
