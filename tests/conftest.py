@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and a DuckDB comparison helper."""
+"""Shared helpers: the test-data folder, and comparison with DuckDB."""
 
 from __future__ import annotations
 
@@ -6,11 +6,8 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
-import pytest
-from pyspark.sql import SparkSession
 
 from casebook.sources.tables import RAW_SCHEMAS, table_path
 
@@ -27,25 +24,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="casebook-tests-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("casebook-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
 def _norm(v):
     if v is None:
         return None
