@@ -52,6 +52,7 @@ def remove_repeated_lines(
             F.xxhash64(F.rtrim(F.regexp_replace("line", r"[\n\r\t]+$", ""))).alias("line"),
             F.length("line").cast("bigint").alias("chars"),
         )
+        lines = scratch.keep(lines)  # splitting the texts is the largest part of the work
         ranked = lines.join(_first_ranks(lines), "line").select("at", "rank", "first", "chars")
         runs, span = [], 1
         while True:
