@@ -171,40 +171,22 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched rows both ways between events and users (cookie) and events and pages (page id).
 
-    The event table is read twice, not once per check: one pass tests every event's cookie and page
-    together (left joins to the distinct known keys), and one pass collects the distinct cookie and
-    page keys of events, against which users and pages are anti-joined in a single join.
+    Events are anti-joined to the raw user rows: adaptive execution can then split a cookie that holds
+    a large share of the events over several tasks, which an aggregate below the join would prevent.
+    One more pass over the events collects their distinct cookie and page keys, against which users and
+    pages are tested in a single join.
     """
     ev = scan_table(spark, data_dir, "page_events")
     users = scan_table(spark, data_dir, "site_users")
     pages = lookup_table(spark, data_dir, "page_hierarchy")
-    event_ref = F.concat_ws(":", F.col("visit_id"), F.col("sequence_number").cast("string"))
-
-    known_cookies = users.select("cookie_id").distinct().withColumn("_has_user", F.lit(True))
-    known_pages = pages.select("page_id").distinct().withColumn("_has_page", F.lit(True))
-    tested = (
-        ev.select("cookie_id", "page_id", event_ref.alias("row_ref"))
-        .join(known_cookies, "cookie_id", "left")
-        .join(known_pages, "page_id", "left")
+    event_ref = F.concat_ws(":", F.col("visit_id"), F.col("sequence_number").cast("string")).alias("row_ref")
+    no_user = ev.join(users.select("cookie_id"), "cookie_id", "left_anti").select(
+        F.lit("event_cookie").alias("check"), F.col("cookie_id").alias("key_value"), event_ref
     )
-    event_rows = tested.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("event_cookie").alias("check"),
-                    F.col("cookie_id").alias("key_value"),
-                    "row_ref",
-                    F.col("_has_user").isNull().alias("_orphan"),
-                ),
-                F.struct(
-                    F.lit("event_page").alias("check"),
-                    F.col("page_id").cast("string").alias("key_value"),
-                    "row_ref",
-                    F.col("_has_page").isNull().alias("_orphan"),
-                ),
-            )
-        )
-    ).filter(F.col("_orphan")).drop("_orphan")
+    no_page = ev.join(pages.select("page_id"), "page_id", "left_anti").select(
+        F.lit("event_page").alias("check"), F.col("page_id").cast("string").alias("key_value"), event_ref
+    )
+    event_rows = no_user.unionByName(no_page)
 
     event_keys = ev.select(
         F.inline(
@@ -229,4 +211,4 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     unused = (
         dimension_rows.join(seen, ["check", "key_value"], "left").filter(F.col("_seen").isNull()).drop("_seen")
     )
-    return event_rows.select("check", "key_value", "row_ref").unionByName(unused)
+    return event_rows.unionByName(unused)

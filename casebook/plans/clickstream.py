@@ -142,14 +142,15 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _visit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events counted per visit and page, with the visit's purchase events beside each row.
+def _visit_pages(spark: SparkSession, data_dir: str, event_types: tuple[int, ...]) -> DataFrame:
+    """Distinct events of some types counted per visit and page, with the visit's purchases beside each row.
 
     The page events are scanned and de-duplicated once.  A visit has one row here per distinct
     page it touched (a number the site's pages bound), so the visit window stays small however
     many events the visit holds.
     """
-    ev = unique_events(scan_table(spark, data_dir, "page_events"))
+    wanted = scan_table(spark, data_dir, "page_events").filter(F.col("event_type").isin(*event_types))
+    ev = unique_events(wanted)
     per_page = ev.groupBy("visit_id", "page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"),
         F.count_if(_is(ADD_TO_CART)).alias("adds"),
@@ -163,7 +164,7 @@ def _visit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _carts_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds per visit and page beside the visit's purchase events."""
-    return _visit_pages(spark, data_dir).filter(F.col("adds") > 0).select("visit_id", "page_id", "adds", "purchases")
+    return _visit_pages(spark, data_dir, (ADD_TO_CART, PURCHASE)).filter(F.col("adds") > 0).select("visit_id", "page_id", "adds", "purchases")
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain: str = "event") -> DataFrame:
@@ -186,7 +187,7 @@ def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 3, grain
 
 def _page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: views, cart adds, and cart adds made in visits with a purchase (``purchased``)."""
-    return _visit_pages(spark, data_dir).groupBy("page_id").agg(
+    return _visit_pages(spark, data_dir, (PAGE_VIEW, ADD_TO_CART, PURCHASE)).groupBy("page_id").agg(
         F.sum("views").alias("views"),
         F.sum("adds").alias("cart_adds"),
         F.sum(F.when(F.col("purchases") > 0, F.col("adds")).otherwise(0)).alias("purchased"),
@@ -264,10 +265,19 @@ def cookie_owners(users: DataFrame) -> DataFrame:
     return users.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
 
 
-def finish_visits(rollup: DataFrame, users: DataFrame) -> DataFrame:
+def store_cookie_owners(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The owners of all cookies as a stored table.
+
+    Adaptive execution splits a cookie with very many visits over several tasks when the other side of
+    the join is a stored table, but not when it is aggregated just below the join.
+    """
+    return replace_table(cookie_owners(scan_table(spark, data_dir, "site_users")), output_path(spark, table, data_dir))
+
+
+def finish_visits(rollup: DataFrame, owners: DataFrame) -> DataFrame:
     """Attach the person and render the carted products."""
     names = F.transform("carted", lambda c: c["page_name"])
-    out = rollup.join(cookie_owners(users), "cookie_id", "left").withColumn(
+    out = rollup.join(owners, "cookie_id", "left").withColumn(
         "cart_products", F.when(F.size(names) > 0, F.array_join(names, ", "))
     )
     return out.select(*VISIT_SUMMARY_COLUMNS)
@@ -277,8 +287,8 @@ def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one row per visit: person, start, event counts, purchase flag, carted products."""
     ev = unique_events(scan_table(spark, data_dir, "page_events"))
     pages = lookup_table(spark, data_dir, "page_hierarchy")
-    users = scan_table(spark, data_dir, "site_users")
-    out = finish_visits(visit_rollup(ev, pages), users)
+    owners = store_cookie_owners(spark, data_dir, "visit_summary_owners")
+    out = finish_visits(visit_rollup(ev, pages), owners)
     return replace_table(out, output_path(spark, "visit_summary", data_dir))
 
 

@@ -5,10 +5,9 @@ separate items) and ``runner_orders`` (one row per dispatched order, every
 measure entered as text).  An order is *delivered* when some dispatch row for
 it carries a missing-value placeholder as its cancellation.
 
-Every job reads whole tables.  Item-level facts are reduced to one row per
-order before they meet dispatch rows, so the large side of each join is an
-aggregate, and the fixed recipe and topping lookups are left to the optimizer
-to broadcast by size.
+Every job reads whole tables.  Facts per order are aggregated before they meet
+dispatch rows; jobs that count items join them to the distinct delivered
+orders.  The fixed recipe and topping lookups are broadcast up to a row limit.
 """
 
 from __future__ import annotations
@@ -215,13 +214,15 @@ def _minutes(start, end):
 
 
 def pickup_delay(spark: SparkSession, data_dir: str, grain: str = "item") -> DataFrame:
-    """Mean whole minutes from order to pickup per courier, 2 decimals.
+    """Mean whole minutes from order to pickup per courier with delivered orders, 2 decimals.
+
+    Orders without a pickup time are skipped; a courier with no other has a NULL mean.
 
     ``grain='item'`` weighs each order by its items; ``'order'`` counts each
     delivered order once, timed from its earliest item.
     """
     po, ro = _load(spark, data_dir, "pizza_orders", "runner_orders")
-    trips = delivered_trip_rows(ro).filter(F.col("pickup_time").isNotNull())
+    trips = delivered_trip_rows(ro)
     if grain == "item":
         # Per order and item time: how many items carry it (pre-aggregated before the join).
         timed = po.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("weight"))
@@ -231,12 +232,12 @@ def pickup_delay(spark: SparkSession, data_dir: str, grain: str = "item") -> Dat
         )
     else:
         raise ValueError(f"grain must be 'item' or 'order', not {grain!r}")
-    joined = trips.join(timed, "order_id").withColumn(
+    joined = trips.join(timed, "order_id", "left").withColumn(
         "minutes", _minutes(F.col("order_time"), F.col("pickup_time"))
     )
     agg = joined.groupBy("runner_id").agg(
         F.sum(F.col("minutes").cast("bigint") * F.col("weight")).alias("total"),
-        F.sum("weight").alias("n"),
+        F.sum(F.when(F.col("minutes").isNotNull(), F.col("weight"))).alias("n"),
     )
     return agg.select("runner_id", half_up_ratio("total", "n", 2, 10).alias("avg_minutes"))
 
@@ -400,9 +401,9 @@ def revenue_with_extras(
         F.col("_delivered").isNotNull().alias("delivered"),
         F.posexplode_outer(id_list("extras")).alias("pos", "extra_id"),
     )
-    # The charged ids come from the size-checked topping lookup; broadcasting them keeps the few extra
-    # ids (and the NULL id of items without extras) from concentrating rows in a shuffle.
-    tagged = rows.join(F.broadcast(charged_ids), "extra_id", "left")
+    # The topping lookup is marked for broadcast up to its row limit, which keeps the few extra ids (and
+    # the NULL id of items without extras) from concentrating rows in a shuffle.
+    tagged = rows.join(charged_ids, "extra_id", "left")
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     fee_due = F.col("_charged").isNotNull() & (F.lit(scope == "all") | F.col("delivered"))
     totals = tagged.agg(

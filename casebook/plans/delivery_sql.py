@@ -97,9 +97,8 @@ SELECT dayname(order_time) AS weekday, CAST(count(*) AS BIGINT) AS items FROM pi
 PICKUP_DELAY_SQL = "WITH " + _TRIPS + """,
 m AS (
   SELECT dt.runner_id, (epoch_us(dt.pickup_time) - epoch_us(po.order_time)) // 60000000 AS minutes
-  FROM dt JOIN pizza_orders po ON po.order_id = dt.order_id
-  WHERE dt.pickup_time IS NOT NULL),
-a AS (SELECT runner_id, sum(minutes) AS total, count(*) AS n FROM m GROUP BY runner_id)
+  FROM dt LEFT JOIN pizza_orders po ON po.order_id = dt.order_id),
+a AS (SELECT runner_id, sum(minutes) AS total, nullif(count(minutes), 0) AS n FROM m GROUP BY runner_id)
 SELECT runner_id,
   CAST((sign(total) * ((abs(total) * 200 + n) // (2 * n))) / 100 AS DECIMAL(10,2)) AS avg_minutes
 FROM a

@@ -48,14 +48,18 @@ def quarantined_events(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull())
 
 
-def ingest_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine and the clean event table (partitioned by event date) and return the clean rows."""
+def ingest_page_events(spark: SparkSession, data_dir: str, writers_per_date: int = 4) -> DataFrame:
+    """Write the quarantine and the clean event table (partitioned by event date) and return the clean rows.
+
+    ``writers_per_date`` tasks write each date.
+    """
     events = scan_table(spark, data_dir, "page_events")
     pages = lookup_table(spark, data_dir, "page_hierarchy")
     checked = check_events(events, pages)
     replace_table(quarantined_events(checked), output_path(spark, "page_events_quarantine", data_dir))
-    # Range-partition by time (then visit): each task holds a contiguous stretch of dates, so the
-    # date-partitioned write makes few files, a busy date still spreads over several tasks, and the
-    # exchange already clusters the rows for de-duplication.
-    by_time = checked.repartitionByRange("event_time", "visit_id")
-    return replace_table(clean_events(by_time), output_path(spark, "page_events_clean", data_dir), ["event_date"])
+    # One shuffle by date and writer serves both steps: repeats of a row meet in one task, and each date
+    # is written by a few tasks.
+    writer = F.pmod(F.xxhash64("visit_id", "sequence_number"), F.lit(writers_per_date))
+    valid = checked.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"), writer.alias("writer"))
+    clean = valid.repartition("event_date", "writer").dropDuplicates().select(*CLEAN_COLUMNS)
+    return replace_table(clean, output_path(spark, "page_events_clean", data_dir), ["event_date"])

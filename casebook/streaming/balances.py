@@ -2,20 +2,17 @@
 
 Nothing is de-duplicated (repeated rows are separate transactions).  A
 streaming aggregation keeps balance, transaction count and latest date per
-customer in checkpointed state; every micro-batch upserts the customers it
-changed into a changelog table, whose latest row per customer is the current
-balance table.
+customer in checkpointed state; each run upserts the customers that changed and
+stores the balance table, one row per customer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casebook.plans.ledger import counted_transactions
-from casebook.session import checkpoint_path, output_path
-from casebook.streaming.common import changelog_writer, current_rows, run_available, stream_table, use_rocksdb_state
+from casebook.streaming.common import stream_table, upsert_stream, use_rocksdb_state
 
 BALANCE_SCHEMA = "customer_id bigint, balance bigint, txns bigint, last_txn_date date"
 
@@ -35,11 +32,5 @@ def stream_customer_balances(
     """Keep current customer balances from ``customer_transactions`` read as a stream."""
     use_rocksdb_state(spark)
     txns = stream_table(spark, data_dir, "customer_transactions", max_files_per_trigger)
-    log_path = output_path(spark, "stream_customer_balances_log", data_dir)
-    run_available(
-        balances(counted_transactions(txns))
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(log_path))
-        .option("checkpointLocation", checkpoint_path(spark, "stream_customer_balances", data_dir))
-    )
-    return current_rows(spark, log_path, ["customer_id"], BALANCE_SCHEMA)
+    totals = balances(counted_transactions(txns))
+    return upsert_stream(spark, totals, "stream_customer_balances", data_dir, ["customer_id"], BALANCE_SCHEMA)

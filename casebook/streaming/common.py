@@ -4,17 +4,21 @@ Jobs read a table folder (or a single Parquet file) as a file stream under
 the declared schema.  Incrementally updated results are kept as a changelog:
 each micro-batch writes its updated rows into its own ``batch_id`` partition,
 overwriting that partition if the batch is replayed after a failure, so every
-batch lands exactly once.  The current table is the latest row per key.
+batch lands exactly once.  The changelog lies in the job's checkpoint folder:
+if that folder is lost, the job starts afresh and no old change can win.  Each
+run ends by storing the current table, the latest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from casebook.session import checkpoint_path, output_path
+from casebook.sources.sinks import replace_table
 from casebook.sources.tables import schema_of, table_path
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -74,6 +78,29 @@ def changelog_writer(path: str):
     return write
 
 
+def upsert_stream(
+    spark: SparkSession,
+    rows: DataFrame,
+    job: str,
+    data_dir: str,
+    keys: Sequence[str],
+    schema: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Run a streaming aggregate over all available input and store its current rows, one per key.
+
+    ``finish`` completes each micro-batch of changed rows.  The table is written under the name of the job.
+    """
+    folder = checkpoint_path(spark, job, data_dir)
+    store = changelog_writer(f"{folder}/changes")
+    run_available(
+        rows.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: store(finish(batch), batch_id))
+        .option("checkpointLocation", f"{folder}/progress")
+    )
+    return replace_table(current_rows(spark, f"{folder}/changes", keys, schema), output_path(spark, job, data_dir))
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
     """The latest stored row per key of a changelog table."""
     if isinstance(schema, str):

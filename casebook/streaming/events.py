@@ -5,7 +5,7 @@
   file-sink outputs with exactly-once commits, repeats dropped across
   micro-batches by streaming de-duplication state.
 * :func:`stream_visit_summary` - the per-visit summary kept up to date by a
-  streaming aggregation; changed visits go to a changelog table.
+  streaming aggregation and stored as a table of one row per visit.
 * :func:`stream_hourly_event_counts` - distinct events per hour and type.
 
 No watermark is set: the results must count late rows whatever their arrival
@@ -20,18 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casebook.plans.clickstream import VISIT_SUMMARY_COLUMNS, finish_visits, visit_rollup
+from casebook.plans.clickstream import VISIT_SUMMARY_COLUMNS, finish_visits, store_cookie_owners, visit_rollup
 from casebook.plans.ingest import CLEAN_COLUMNS, EVENT_COLUMNS, check_events, clean_events, quarantined_events
 from casebook.session import checkpoint_path, output_path
-from casebook.sources import lookup_table, scan_table
-from casebook.streaming.common import (
-    changelog_writer,
-    current_rows,
-    path_exists,
-    run_available,
-    stream_table,
-    use_rocksdb_state,
-)
+from casebook.sources import lookup_table
+from casebook.streaming.common import path_exists, run_available, stream_table, upsert_stream, use_rocksdb_state
 
 CLEAN_SCHEMA = (
     "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, "
@@ -87,20 +80,11 @@ def stream_visit_summary(spark: SparkSession, data_dir: str, max_files_per_trigg
     use_rocksdb_state(spark)
     events = stream_table(spark, data_dir, "page_events", max_files_per_trigger).select(*EVENT_COLUMNS)
     pages = lookup_table(spark, data_dir, "page_hierarchy")
-    users = scan_table(spark, data_dir, "site_users")
+    owners = store_cookie_owners(spark, data_dir, "stream_visit_summary_owners")
     rollup = visit_rollup(events.dropDuplicates(EVENT_COLUMNS), pages)
-    log_path = output_path(spark, "stream_visit_summary_log", data_dir)
-    store = changelog_writer(log_path)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store(finish_visits(batch, users), batch_id)
-
-    run_available(
-        rollup.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_path(spark, "stream_visit_summary", data_dir))
-    )
-    return current_rows(spark, log_path, ["visit_id"], VISIT_SCHEMA).select(*VISIT_SUMMARY_COLUMNS)
+    finish = lambda visits: finish_visits(visits, owners)
+    current = upsert_stream(spark, rollup, "stream_visit_summary", data_dir, ["visit_id"], VISIT_SCHEMA, finish)
+    return current.select(*VISIT_SUMMARY_COLUMNS)
 
 
 def stream_hourly_event_counts(
@@ -118,13 +102,9 @@ def stream_hourly_event_counts(
         F.count(F.lit(1)).alias("events")
     )
     rows = counts.select(F.col("w.start").alias("window_start"), "event_type", "events")
-    log_path = output_path(spark, "stream_hourly_event_counts_log", data_dir)
-    run_available(
-        rows.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(log_path))
-        .option("checkpointLocation", checkpoint_path(spark, "stream_hourly_event_counts", data_dir))
+    return upsert_stream(
+        spark, rows, "stream_hourly_event_counts", data_dir, ["window_start", "event_type"], HOURLY_SCHEMA
     )
-    return current_rows(spark, log_path, ["window_start", "event_type"], HOURLY_SCHEMA)
 
 
 __all__ = ["CLEAN_COLUMNS", "stream_page_events", "stream_visit_summary", "stream_hourly_event_counts"]

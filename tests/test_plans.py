@@ -45,10 +45,22 @@ def test_funnels_scan_page_events_once(spark, job):
 
 
 
-def test_orphan_audit_reads_events_twice(spark):
-    from casebook.plans import audits
+def test_funnels_filter_event_types_in_the_scan(spark):
+    assert "PushedFilters: [In(event_type, [2,3])]" in _plan(clickstream.top_purchased_products(spark, sf_dir("0.01")))
 
-    assert _plan(audits.orphan_keys(spark, sf_dir("0.01"))).count("page_events.parquet") == 2
+
+def test_large_lookup_of_charged_extras_is_not_broadcast(spark, monkeypatch):
+    from casebook.plans import delivery
+    from casebook.sources import lookup_table
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(delivery.revenue_with_extras(spark, sf_dir("0.01")))
+        monkeypatch.setattr(delivery, "lookup_table", lambda *a: lookup_table(*a, max_rows=2))
+        assert "BroadcastHashJoin" not in _plan(delivery.revenue_with_extras(spark, sf_dir("0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_fixed_lookups_broadcast_without_size_statistics(spark):

@@ -129,3 +129,17 @@ def test_customer_balances_resume(spark, folder):
         _write_part(spark, folder, "customer_transactions", rows, i)
     out = {r.customer_id: (r.balance, r.txns, r.last_txn_date) for r in balances.stream_customer_balances(spark, folder).collect()}
     assert out == {1: (177, 4, dt.date(2022, 1, 5)), 2: (30, 2, dt.date(2022, 1, 3))}
+
+
+def test_lost_checkpoint_starts_afresh_over_stored_output(spark, folder, tmp_path, monkeypatch):
+    from casebook.session import output_path
+    from casebook.streaming import common
+
+    for i, rows in enumerate(TXN_FILES):
+        _write_part(spark, folder, "customer_transactions", rows, i)
+    want = _rows(balances.stream_customer_balances(spark, folder, max_files_per_trigger=1))
+    monkeypatch.setattr(common, "checkpoint_path", lambda _, job, source: str(tmp_path / "new_checkpoints" / job))
+    _write_part(spark, folder, "customer_transactions", [(3, dt.date(2022, 3, 1), "deposit", 9)], 3)
+    got = _rows(balances.stream_customer_balances(spark, folder))
+    assert got == [*want, (3, 9, 1, dt.date(2022, 3, 1))]
+    assert _rows(spark.read.parquet(output_path(spark, "stream_customer_balances", folder))) == got
