@@ -24,7 +24,7 @@ from casebook.llm.textblocks import blocks, mix, span_hashes
 from casebook.llm.textcolumns import add_text_columns
 
 #: Memoised merges per worker; the memo starts afresh when it is full.
-MEMO_PIECES = 1_500_000
+MEMO_PIECES = 500_000
 TEXT_BLOCK_BYTES = 1 << 21
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
