@@ -283,18 +283,42 @@ def finish_visits(rollup: DataFrame, owners: DataFrame) -> DataFrame:
     return out.select(*VISIT_SUMMARY_COLUMNS)
 
 
-def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return one row per visit: person, start, event counts, purchase flag, carted products."""
+def _visits(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One row per visit; the cookies' owners are stored beside ``table``."""
     ev = unique_events(scan_table(spark, data_dir, "page_events"))
     pages = lookup_table(spark, data_dir, "page_hierarchy")
-    owners = store_cookie_owners(spark, data_dir, "visit_summary_owners")
-    out = finish_visits(visit_rollup(ev, pages), owners)
-    return replace_table(out, output_path(spark, "visit_summary", data_dir))
+    return finish_visits(visit_rollup(ev, pages), store_cookie_owners(spark, data_dir, f"{table}_owners"))
+
+
+def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one row per visit: person, start, event counts, purchase flag, carted products."""
+    return replace_table(_visits(spark, data_dir, "visit_summary"), output_path(spark, "visit_summary", data_dir))
 
 
 # --------------------------------------------------------------------------- campaigns
 
 
+def campaign_days(campaigns: DataFrame) -> DataFrame:
+    """The campaign of each day that has one: that with the latest start, then the smallest id."""
+    days = campaigns.filter("start_date <= end_date").select(
+        F.explode(F.sequence("start_date", "end_date")).alias("day"),
+        F.struct(F.col("start_date"), (-F.col("campaign_id")).alias("order"), "campaign_id", "campaign_name").alias("c"),
+    )
+    best = days.groupBy("day").agg(F.max("c").alias("c"))
+    return best.select("day", "c.campaign_id", "c.campaign_name")
+
+
+def campaign_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the visit summary with the campaign that ran on the day each visit started."""
+    visits = _visits(spark, data_dir, "campaign_visit_summary").withColumn("day", F.to_date("visit_start"))
+    days = campaign_days(lookup_table(spark, data_dir, "campaign_identifier"))
+    out = visits.join(days, "day", "left").select(
+        *VISIT_SUMMARY_COLUMNS[:4], "campaign_id", "campaign_name", "page_views", "cart_adds",
+        "purchase", "impressions", "clicks", "cart_products",
+    )
+    return replace_table(out, output_path(spark, "campaign_visit_summary", data_dir))
+
+
 def campaign_products(campaigns: DataFrame) -> DataFrame:
     """Expand each campaign's product id range text (``'1-3'``, or a single id) into bridge rows."""
     parts = F.split(F.trim("products"), r"\s*-\s*")
