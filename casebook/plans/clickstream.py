@@ -319,7 +319,12 @@ def campaign_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(out, output_path(spark, "campaign_visit_summary", data_dir))
 
 
-def campaign_products(campaigns: DataFrame) -> DataFrame:
+def campaign_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per campaign and promoted product."""
+    return product_ranges(scan_table(spark, data_dir, "campaign_identifier"))
+
+
+def product_ranges(campaigns: DataFrame) -> DataFrame:
     """Expand each campaign's product id range text (``'1-3'``, or a single id) into bridge rows."""
     parts = F.split(F.trim("products"), r"\s*-\s*")
     lo = F.trim(parts[0]).try_cast("int")

@@ -35,3 +35,11 @@ def test_overlapping_campaigns(spark):
     campaigns = spark.createDataFrame(rows, "campaign_id bigint, campaign_name string, start_date date, end_date date")
     got = {r.day.day: r.campaign_name for r in clickstream.campaign_days(campaigns).collect()}
     assert got == {1: "a", 2: "a", 3: "b", 4: "a"}
+
+
+def test_every_promoted_product_has_a_row(spark):
+    want = []
+    for c in scan_table(spark, sf_dir("0.01"), "campaign_identifier").collect():
+        low, _, high = c.products.partition("-")
+        want += [(c.campaign_id, p) for p in range(int(low), int(high or low) + 1)]
+    assert sorted(map(tuple, clickstream.campaign_products(spark, sf_dir("0.01")).collect())) == sorted(want)
