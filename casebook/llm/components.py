@@ -16,7 +16,6 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     never grows and steps are few, as distances shrink by a factor each time.
     """
     links = scratch.keep(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("of"), F.least("a", "m").alias("m"))
@@ -26,7 +25,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         small = large.join(least.withColumnRenamed("a", "of"), F.col("a") == F.col("of")).filter("b <> m")
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.withColumnRenamed("m", "b"))
         links = scratch.keep(small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("bigint"))).first()
-        if now == before:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.filter("up > 1 or (up = 1 and down = 1)").isEmpty():  # all hang on one node that hangs on none
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now

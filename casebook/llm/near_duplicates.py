@@ -265,18 +265,24 @@ def near_duplicates(
 
         links = _verified(_pairs_with_centre(groups), known, texts, scratch, words_each, percent)
         parts = connected_components(links, scratch)
-        closest = 2
+        closest, compared = 2, []
         while True:
             tiles = _open_tiles(groups, parts, known, scratch).repartition("key").sortWithinPartitions("key")
             pairs = scratch.keep(tiles.mapInArrow(_compare_tiles(percent, closest), "a bigint, b bigint, more boolean"))
             if pairs.isEmpty():
                 break
-            new = _verified(pairs.select("a", "b").distinct(), known, texts, scratch, words_each, percent, compared=True)
-            links = links.unionByName(new)
-            parts = connected_components(links, scratch)
+            fresh = pairs.select("a", "b").distinct()
+            for earlier in compared:
+                fresh = fresh.join(earlier, ["a", "b"], "left_anti")
+            if not fresh.isEmpty():
+                compared.append(pairs.select("a", "b").distinct())
+                new = _verified(fresh, known, texts, scratch, words_each, percent, compared=True)
+                if not new.isEmpty():
+                    joined = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                    parts = connected_components(joined.unionByName(new), scratch)
             if pairs.filter("more").isEmpty():
                 break
-            closest *= 8
+            closest *= 64
 
         sets = sets.select("id", "doc_key", "size", "node").join(parts, "node", "left")
         # Documents without shingles are groups of their own.
