@@ -4,18 +4,26 @@ Every line is a symbol.  Prefix doubling ranks the suffixes of all documents by
 a rank for twice as many lines comes from the ranks of the two halves.  Suffixes of equal rank form an interval with
 that common prefix, so an interval of several suffixes is a run of lines that repeats; the longest runs are unions
 of such intervals.  A suffix that no other shares drops out, so each step works on fewer rows.
+
+Long lines are cut behind their longer sentences, and each part counts as a line.  So a passage is found too where it
+stands within other lines in each document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.scratch import scratch_tables
 
 MIN_CHARS = 40
-#: A line break that no blank line follows: blank lines stay with the line before them.
-LINE_BREAK = r"\n(?![ \t\r]*(?:\n|\z))"
+#: Where lines end: behind a line break that no blank line follows (blank lines stay with the line before them), and
+#: behind a sentence of 40 characters or more.  It depends on the text close by alone, so copies are cut alike.
+LINE_END = r"(?<=\n)(?![ \t\r]*(?:\n|\z))|(?<=[.!?] )(?=\S)(?<=[^.!?\n]{40}[.!?] )"
+
+
+def _without_end(text: Column) -> Column:
+    return F.rtrim(text, F.lit(" \t\r\n"))
 
 
 def _first_ranks(lines: DataFrame) -> DataFrame:
@@ -37,8 +45,9 @@ def remove_repeated_lines(
     """All documents, with the later copies of repeated runs of lines taken out of their texts.
 
     The copy in the document of the smallest id stays.  No run shorter than ``min_chars`` characters is removed, and
-    every repeated run of twice that length is.  Lines are compared without trailing white space.  Adds
-    ``removed_lines``, in place of a column of that name; all other columns stay.  Null and empty texts stay as they
+    every repeated run of twice that length is.  Lines are compared without trailing white space, and so are parts of
+    lines that end with a sentence of 40 characters or more.  Adds ``removed_lines``, the number of lines and such
+    parts taken out, in place of a column of that name; all other columns stay.  Null and empty texts stay as they
     are.  Rows that repeat both id and text are treated alike: what an earlier document holds goes from each of them.
     An empty table gives an empty result.
     """
@@ -46,11 +55,11 @@ def remove_repeated_lines(
         key = F.xxhash64(F.col(id_column), F.col(text_column))
         lines = docs.select(
             F.struct(F.col(id_column).alias("id"), key.alias("doc")).alias("of"),
-            F.posexplode(F.split(text_column, LINE_BREAK)).alias("place", "line"),
+            F.posexplode(F.split(text_column, LINE_END)).alias("place", "line"),
         ).select(
             F.struct("of.id", "of.doc", "place").alias("at"),
-            F.xxhash64(F.rtrim(F.regexp_replace("line", r"[\n\r\t]+$", ""))).alias("line"),
-            F.length("line").cast("bigint").alias("chars"),
+            F.xxhash64(_without_end(F.col("line"))).alias("line"),
+            F.length(_without_end(F.col("line"))).cast("bigint").alias("chars"),
         )
         lines = scratch.keep(lines)  # splitting the texts is the largest part of the work
         ranked = lines.join(_first_ranks(lines), "line").select("at", "rank", "first", "chars")
@@ -86,12 +95,12 @@ def remove_repeated_lines(
         found = found.withColumn("run", F.sum(F.col("opens").cast("int")).over(running))
         found = found.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         removed = found.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list(F.struct("start", "end")).alias("__runs")).checkpoint()
-    kept = F.filter(
-        F.split(text_column, LINE_BREAK),
-        lambda _, i: ~F.exists("__runs", lambda run: (i >= run.start) & (i < run.end)),
-    )
+    lines_of = F.split(text_column, LINE_END)
+    kept = F.array_join(F.filter(lines_of, lambda _, i: ~F.exists("__runs", lambda run: (i >= run.start) & (i < run.end))), "")
+    # What stood before a removed end is the end now.
+    kept = F.when(F.array_max("__runs.end") == F.size(lines_of), _without_end(kept)).otherwise(kept)
     gone = F.aggregate("__runs", F.lit(0), lambda total, run: total + (run.end - run.start))
-    text = F.when(F.col("__runs").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("__runs").isNull(), F.col(text_column)).otherwise(kept)
     columns = [text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
     return (
         docs.withColumn("__key", key)

@@ -83,6 +83,22 @@ def test_later_copies_of_lines_go(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_passages_within_lines_go(spark):
+    first = "Nobody had seen the lighthouse keeper since the storm of the week before. "
+    more = "His boat lay on the beach with a broken mast and two torn sails! Who could tell what had happened out there in the dark? "
+    rows = [
+        (1, f"This is how it begins {first}{more}And so on.", "x", 0),
+        (2, f"A longer line that ends in the middle {first}{more}Other words follow.\nLast line", "x", 0),
+        (3, f"{first}\n{more}", "x", 0),
+    ]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        1: rows[0][1],
+        2: f"A longer line that ends in the middle {first}Other words follow.\nLast line",
+        3: first.rstrip(),
+    }
+
+
 @pytest.mark.parametrize("block_bytes", [16 << 20, 300])
 def test_passages_equal_those_of_a_plain_search(spark, block_bytes):
     rows, rng = _texts(2), random.Random(3)
