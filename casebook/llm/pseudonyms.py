@@ -18,7 +18,11 @@ ROUNDS = 8
 FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)
 
 EMAIL = r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,63})@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
+#: With country code or brackets, area and exchange may be any; without, they start with 2 to 9.
+PHONE = (
+    r"(?:(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|(?:\+1[ .-]?|1[ .-])\d{3}[ .-])\d{3}|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d)"
+    r"[ .-]\d{4}(?!\d)"
+)
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d)"
@@ -81,23 +85,35 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    """Another number whose area and exchange are valid too."""
+    """Another number.  Those whose area and exchange start with 2 to 9 are permuted among themselves, and so are the others."""
     digits = _digits(text)
     own = F.substring(digits, -10, 10)
     area, exchange, line = (F.substring(own, at, n).cast("bigint") for at, n in ((1, 3), (4, 3), (7, 4)))
-    new = permute(((area - 200) * 800 + exchange - 200) * 10_000 + line, (80_000, 80_000), key, "phone")
-    return F.transform(
-        F.array(new),
-        lambda v: _with_digits(
-            text,
-            F.concat(
-                F.when(F.length(digits) > 10, "1").otherwise(""),
-                _number(F.floor(v / 8_000_000) + 200, 3),
-                _number(F.pmod(F.floor(v / 10_000), F.lit(800)) + 200, 3),
-                _number(F.pmod(v, F.lit(10_000)), 4),
-            ),
+
+    def moved(place: Column, half: int, kind: str, parts: Callable[[Column], tuple[Column, Column]]) -> Column:
+        """``place`` numbers area and exchange together; ``parts`` gives them back."""
+
+        def written(v: Column) -> Column:
+            new_area, new_exchange = parts(F.floor(v / 10_000))
+            country = F.when(F.length(digits) > 10, "1").otherwise("")
+            return _with_digits(text, F.concat(country, _number(new_area, 3), _number(new_exchange, 3), _number(F.pmod(v, F.lit(10_000)), 4)))
+
+        return F.transform(F.array(permute(place * 10_000 + line, (half, half), key, kind)), written)[0]
+
+    usual = moved(
+        (area - 200) * 800 + exchange - 200, 80_000, "phone", lambda p: (F.floor(p / 800) + 200, F.pmod(p, F.lit(800)) + 200)
+    )
+    # The others are 200 areas with 1,000 exchanges each, and then 800 areas with 200.
+    other = moved(
+        F.when(area < 200, area * 1_000 + exchange).otherwise(200_000 + (area - 200) * 200 + exchange),
+        60_000,
+        "other phone",
+        lambda p: (
+            F.when(p < 200_000, F.floor(p / 1_000)).otherwise(F.floor((p - 200_000) / 200) + 200),
+            F.when(p < 200_000, F.pmod(p, F.lit(1_000))).otherwise(F.pmod(p, F.lit(200))),
         ),
-    )[0]
+    )
+    return F.when((area >= 200) & (exchange >= 200), usual).otherwise(other)
 
 
 def _address(text: Column, key: str) -> Column:
