@@ -33,9 +33,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 percent of its five-word shingles."""
+    """Keeps one document of each group that shares 80 percent of its five-word shingles.
+
+    Of rows that repeat id and text, also if the id is null, one stays.  All null and empty texts stay.
+    """
     dropped = near_duplicates(docs).filter("not keeps").select("doc_key").distinct()
-    return docs.join(dropped, F.xxhash64("doc_id", "text") == F.col("doc_key"), "left_anti")
+    empty = F.coalesce("text", F.lit("")) == ""
+    kept = docs.filter(~empty).join(dropped, F.xxhash64("doc_id", "text") == F.col("doc_key"), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter(empty))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
