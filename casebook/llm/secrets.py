@@ -33,8 +33,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 INFERRED = "inferred"
 #: Labelled credentials per kind, and ordinary strings, that the automata are inferred from.
 EXAMPLES = 400
-#: Documents that are searched for these examples.
-EXAMPLE_DOCUMENTS = 20_000
+#: Examples are first chosen in so many parts, so that no task ranks all strings of a kind.
+EXAMPLE_PARTS = 16
 #: How far the log-likelihood under a credential's automaton must exceed both that under the ordinary one and that of
 #: letters and digits drawn at random.
 LEAST_MARGIN = 4.0
@@ -150,16 +150,12 @@ def _candidates(text: str) -> Iterator[re.Match]:
             yield m
 
 
-def credential_examples(
-    docs: DataFrame, text_column: str = "text", examples: int = EXAMPLES, documents: int = EXAMPLE_DOCUMENTS
-) -> dict[str, list[str]]:
+def credential_examples(docs: DataFrame, text_column: str = "text", examples: int = EXAMPLES) -> dict[str, list[str]]:
     """Up to ``examples`` different credentials of each known form, and as many ordinary long strings.
 
-    The forms serve as labels.  About ``documents`` texts, chosen by hash, are searched for them.  Ordinary strings
-    have the kind "plain".
+    The forms serve as labels.  All texts are searched for them; of more strings, those of least hash are taken.
+    Ordinary strings have the kind "plain".
     """
-    one_in = max(1, docs.count() // documents)
-    docs = docs.filter(F.pmod(F.xxhash64(text_column), F.lit(one_in)) == 0)
 
     def pick(texts: pa.Array) -> Iterator[list[pa.Array]]:
         kinds, strings = [], []
@@ -176,9 +172,12 @@ def credential_examples(
 
     found = add_text_columns(docs, text_column, [], "kinds array<string>, strings array<string>", pick)
     found = found.select(F.explode(F.arrays_zip("kinds", "strings")).alias("x")).select("x.kinds", "x.strings").distinct()
-    place = F.row_number().over(Window.partitionBy("kinds").orderBy(F.xxhash64("strings"), "strings"))
+    found = found.withColumn("hash", F.xxhash64("strings"))
+    for part in ([F.pmod("hash", F.lit(EXAMPLE_PARTS))], []):
+        place = F.row_number().over(Window.partitionBy("kinds", *part).orderBy("hash", "strings"))
+        found = found.withColumn("place", place).filter(F.col("place") <= examples).drop("place")
     out: dict[str, list[str]] = {}
-    for row in found.withColumn("place", place).filter(F.col("place") <= examples).collect():
+    for row in found.collect():
         out.setdefault(row.kinds, []).append(row.strings)
     return out
 
