@@ -165,7 +165,7 @@ def credential_examples(docs: DataFrame, text_column: str = "text", examples: in
             for start, i, end in known_spans(text):
                 kind, pattern, group, _ = FORMS[i]
                 own.append((kind, pattern.match(text, start).group(group)))
-            own += [("plain", w) for w in re.findall(r"[A-Za-z0-9+/_=-]{12,}", text[:2000]) if w.isalpha()][:2]
+            own += [("plain", w) for w in set(re.findall(r"[A-Za-z0-9+/_=-]{12,}", text)) if w.isalpha()]
             kinds.append([k for k, _ in own])
             strings.append([s for _, s in own])
         yield [pa.array(kinds, pa.list_(pa.string())), pa.array(strings, pa.list_(pa.string()))]
