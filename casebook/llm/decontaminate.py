@@ -93,9 +93,9 @@ def _member(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks of about ``block_bytes``, each small enough to hold in memory."""
+    """The distinct items in blocks of about ``block_bytes``, each small enough to hold in memory."""
     items = benchmark.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.col(text_column).alias("text"))
-    items = items.filter(F.col("text").isNotNull())
+    items = items.filter(F.col("text").isNotNull()).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(total / block_bytes))
     for block in range(count):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from casebook.llm.decontaminate import mark_contaminated
+from casebook.llm.decontaminate import benchmark_blocks, mark_contaminated
 from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.repeated_lines import remove_repeated_lines
 
@@ -127,3 +127,10 @@ def test_passages_equal_those_of_a_plain_search(spark, block_bytes):
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"], r.items_sha256, r.contaminated) for r in got) == sorted(want)
     assert not mark_contaminated(docs, benchmark.limit(0)).filter("contaminated or n_hit > 0").count()
     assert mark_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_repeated_items_are_read_once(spark):
+    items = [(1, "an item that is repeated")] * 200 + [(i, f"item {i}") for i in range(2, 30)] + [(None, "no id"), (None, None)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = [item for block in benchmark_blocks(benchmark, "item_id", "text", 200) for item in block]
+    assert sorted(got) == sorted({(str(i or ""), t) for i, t in items if t is not None})
