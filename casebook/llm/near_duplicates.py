@@ -99,10 +99,9 @@ def _describe(words_each: int, percent: int) -> Callable[[pa.Array], Iterable[li
             rows = np.flatnonzero(new)
             bands = Bands(percent, int(sizes.max(initial=1)))
             own, next_ = bands.of(sizes[rows]), bands.of(sizes[rows] * 100 // percent)
-            more = next_ > own  # similar larger sets are in the next band
-            row, band = np.append(rows, rows[more]), np.append(own, next_[more])
-            order = np.argsort(row, kind="stable")
-            row, band = row[order], band[order]
+            many = next_ - own + 1  # similar larger sets are in any of these bands
+            row = np.repeat(rows, many)
+            band = np.arange(len(row)) + np.repeat(own - (np.cumsum(many) - many), many)
             parts = bands.parts[band]
             begin = np.cumsum(parts) - parts
             count = sizes[row]

@@ -55,6 +55,14 @@ def test_groups_equal_those_of_all_pairs(spark, words_each, percent):
     assert len(kept) == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_similar_sets_of_distant_sizes_are_linked(spark):
+    words = [f"w{i}" for i in range(40)]
+    sizes = [(9, 12), (9, 18), (20, 40)]
+    rows = [(10 * i + j, " ".join(f"{i}{w}" for w in words[:n])) for i, pair in enumerate(sizes) for j, n in enumerate(pair)]
+    result = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words_each=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in result} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_later_copies_of_lines_go(spark):
     long, other = "a line of more than forty characters, made up here", "another line of more than forty characters, too"
     rows = [
