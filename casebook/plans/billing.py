@@ -98,14 +98,6 @@ def _first_due_on_or_after(anchor, day):
     return F.when(same_month >= day, same_month).otherwise(F.add_months(anchor, k + 1))
 
 
-def _last_due_before(anchor, day):
-    """The last of the dates ``add_months(anchor, k)``, k >= 0, strictly before ``day`` (NULL if none)."""
-    k = month_index(day) - month_index(anchor)
-    same_month = F.add_months(anchor, k)
-    last = F.when(same_month < day, same_month).otherwise(F.add_months(anchor, k - 1))
-    return F.when(last >= anchor, last)
-
-
 def payment_schedule_by_rules(spark: SparkSession, data_dir: str, year: int = BILLING_YEAR) -> DataFrame:
     """Write and return the payments of ``year`` under the stated billing rules.
 
@@ -115,9 +107,9 @@ def payment_schedule_by_rules(spark: SparkSession, data_dir: str, year: int = BI
       before the end of the row.
     * An annual plan pays once, when it takes effect.
     * A change from basic to a pro plan takes effect on its start date; its
-      first payment is reduced by the last basic payment when that payment
-      was made less than one month before (the upgrade falls inside the paid
-      basic month).
+      first payment is reduced by a basic payment, as the upgrade falls
+      inside a paid basic month, unless the date is itself one on which basic
+      was due.
     * A change from pro monthly to annual takes effect on the first pro
       monthly due date on or after its start date: pro monthly pays before
       it, the annual plan on it.
@@ -141,10 +133,9 @@ def payment_schedule_by_rules(spark: SparkSession, data_dir: str, year: int = BI
     months = F.when(F.col("plan_id") == PRO_ANNUAL, F.lit(0)).otherwise(
         month_index(last_day) - month_index("effective")
     )
-    # A basic row followed by an upgrade: its last payment falls before the upgrade starts.
-    credit = (F.col("plan_id").isin(PRO_MONTHLY, PRO_ANNUAL)) & (F.col("prev_plan") == BASIC)
-    last_basic = _last_due_before(F.col("prev_start"), F.col("start_date"))
-    reduced = credit & last_basic.isNotNull() & (F.col("start_date") < F.add_months(last_basic, 1))
+    upgraded = (F.col("plan_id").isin(PRO_MONTHLY, PRO_ANNUAL)) & (F.col("prev_plan") == BASIC)
+    due = _first_due_on_or_after(F.col("prev_start"), F.col("start_date")) == F.col("start_date")
+    reduced = upgraded & ~due
     paid = rows.filter(F.col("plan_id").isin(*PAID_PLANS)).select(
         "customer_id",
         "plan_id",

@@ -489,6 +489,43 @@ def signups_by_week(couriers: DataFrame, anchor: str) -> DataFrame:
     )
 
 
+def couriers_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour with trips: couriers on a trip at any moment, and the most on a trip at one moment.
+
+    Trips are cut at the full hours.  Within an hour, a courier's overlapping trips become one; then the starts and
+    ends per second are summed up in order.  A window so holds the seconds of one hour at most, not all trips of a
+    busy courier.
+    """
+    hour = 3600
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    (ro,) = _load(spark, data_dir, "runner_orders")
+    trips = delivered_trip_rows(ro).filter("pickup_time is not null and duration_min > 0")
+    start = F.expr(f"timestampdiff(SECOND, {epoch}, pickup_time)")
+    trips = trips.select("runner_id", start.alias("start"), (start + F.col("duration_min").cast("bigint") * 60).alias("end"))
+    first, last = F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour)
+    pieces = trips.select("*", F.explode(F.sequence(first, last)).alias("h")).groupBy(
+        "h", "runner_id", F.greatest("start", F.col("h") * hour).alias("start")
+    ).agg(F.max(F.least("end", (F.col("h") + 1) * hour)).alias("end"))
+    of_courier = Window.partitionBy("h", "runner_id").orderBy("start")
+    reached = F.max("end").over(of_courier.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("reached", reached)
+    # A piece adds only what lies behind the courier's earlier pieces of the hour.
+    added = pieces.filter("reached is null or end > reached").select(
+        "h", F.greatest("start", F.coalesce("reached", "start")).alias("start"), "end", F.col("reached").isNull().cast("int").alias("courier")
+    )
+    changes = added.select(
+        "h",
+        F.inline(F.array(
+            F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), "courier"),
+            F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("courier")),
+        )),
+    ).groupBy("h", "at").agg(F.sum("change").alias("change"), F.sum("courier").alias("courier"))
+    out = changes.withColumn("riding", F.sum("change").over(Window.partitionBy("h").orderBy("at")))
+    return out.groupBy("h").agg(F.sum("courier").alias("couriers"), F.max("riding").alias("peak_couriers")).select(
+        F.expr(f"timestampadd(HOUR, h, {epoch})").alias("hour_start"), "couriers", "peak_couriers"
+    )
+
+
 # --------------------------------------------------------------------------- ratings audit
 
 

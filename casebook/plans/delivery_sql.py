@@ -241,3 +241,20 @@ SELECT runner_id, week_start, CAST(delivered_orders AS BIGINT) AS delivered_orde
        ELSE ((hund * 60 * 200 + driven * 100) // (2 * driven * 100)) / 100 END AS DECIMAL(10,2)) AS kmh
 FROM a
 """
+
+# The most couriers ride at some trip's start, so only those moments and full hours are counted.
+COURIERS_NEEDED_SQL = """
+WITH r AS (
+  SELECT DISTINCT runner_id, try_cast(trim(pickup_time) AS TIMESTAMP) AS s,
+    try_cast(regexp_extract(trim(duration), '^([0-9]+)', 1) AS INTEGER) AS d
+  FROM runner_orders WHERE cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null')),
+t AS (SELECT runner_id, s, s + to_minutes(d) AS e FROM r WHERE s IS NOT NULL AND d > 0),
+h AS (
+  SELECT runner_id, s, e, unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e - INTERVAL 1 SECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM t),
+m AS (SELECT DISTINCT hour_start, greatest(s, hour_start) AS at FROM h),
+c AS (SELECT m.hour_start, m.at, count(DISTINCT h.runner_id) AS n
+      FROM m JOIN h ON h.hour_start = m.hour_start AND h.s <= m.at AND h.e > m.at GROUP BY 1, 2)
+SELECT hour_start, (SELECT count(DISTINCT runner_id) FROM h WHERE h.hour_start = c.hour_start) AS couriers, max(n) AS peak_couriers
+FROM c GROUP BY 1
+"""

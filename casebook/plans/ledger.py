@@ -297,6 +297,25 @@ def allocation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def low_balance_alerts(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
+    """One alert per stretch of days with a balance below ``threshold``, with its lowest balance and closing day.
+
+    Balances are those at the end of a day with transactions, so one window over a customer's days finds all alerts.
+    An alert without ``closed_date`` is still open.
+    """
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    low = F.col("balance") < threshold
+    days = daily_balances(_ledger(spark, data_dir)).select("customer_id", "txn_date", "balance", low.alias("low"))
+    opens = F.col("low") & ~F.lag("low", 1, False).over(w)
+    days = days.withColumn("opens", opens.cast("int")).withColumn("alert", F.sum("opens").over(w)).filter("alert > 0")
+    return days.groupBy("customer_id", "alert").agg(
+        F.min("txn_date").alias("alert_date"),
+        F.min_by("balance", "txn_date").cast("bigint").alias("balance"),
+        F.min(F.when(F.col("low"), F.col("balance"))).cast("bigint").alias("lowest_balance"),
+        F.min(F.when(~F.col("low"), F.col("txn_date"))).alias("closed_date"),
+    ).drop("alert")
+
+
 def _balance_intervals(counted: DataFrame, horizon: str) -> DataFrame:
     """Constant-balance stretches ``[txn_date, end]`` per customer, clipped at ``horizon``."""
     h = F.to_date(F.lit(horizon))

@@ -193,3 +193,17 @@ SELECT customer_id, month_start, CAST(deposits AS BIGINT) AS deposits, CAST(purc
   CAST(closing_balance AS BIGINT) AS closing_balance
 FROM a
 """
+
+LOW_BALANCE_ALERTS_SQL = "WITH " + _COUNTED + """,
+d AS (SELECT DISTINCT customer_id, txn_date, balance FROM rb),
+o AS (
+  SELECT * FROM d WHERE balance < 10 AND coalesce(
+    (SELECT arg_max(p.balance, p.txn_date) FROM d p WHERE p.customer_id = d.customer_id AND p.txn_date < d.txn_date), 10) >= 10),
+closed AS (
+  SELECT o.*, (SELECT min(n.txn_date) FROM d n WHERE n.customer_id = o.customer_id AND n.txn_date > o.txn_date AND n.balance >= 10) AS closed_date
+  FROM o)
+SELECT customer_id, txn_date AS alert_date, CAST(balance AS BIGINT) AS balance,
+  CAST((SELECT min(n.balance) FROM d n WHERE n.customer_id = a.customer_id AND n.txn_date >= a.txn_date
+        AND (a.closed_date IS NULL OR n.txn_date < a.closed_date)) AS BIGINT) AS lowest_balance, closed_date
+FROM closed a
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import half_up_ratio, month_index, month_start
@@ -287,6 +287,52 @@ def monthly_kpis(
     )
 
 
+def _monthly_value(plan: str) -> Column:
+    """Monthly recurring revenue of a plan, in twelfths of a cent; 0 without a paid plan."""
+    value = F.lit(0)
+    for plan_id, units in MRR_TWELFTH_CENTS.items():
+        value = F.when(F.col(plan) == plan_id, F.lit(units)).otherwise(value)
+    return value.cast("bigint")
+
+
+def mrr_movements(
+    spark: SparkSession, data_dir: str, first_month: str = "2020-01", horizon: str = "2021-12"
+) -> DataFrame:
+    """Opening and closing recurring revenue per month, and the new, expanded, reduced and lost revenue between them.
+
+    A customer's value at a month's end is that of their last row by then.  It changes only in months with rows of
+    theirs, so each such month is compared with the customer's month before it, and customers are never expanded by
+    months.  Amounts are summed exactly and rounded at the end.
+    """
+    last = F.max(F.struct("start_date", "plan_id")).alias("last")
+    per_month = distinct_subscriptions(spark, data_dir).groupBy("customer_id", month_index("start_date").alias("m")).agg(last)
+    per_month = per_month.select("customer_id", "m", _monthly_value("last.plan_id").alias("now"))
+    before = F.lag("now", 1, 0).over(Window.partitionBy("customer_id").orderBy("m"))
+    moved = per_month.withColumn("was", before).withColumn("change", F.col("now") - F.col("was"))
+
+    def total(condition: str):
+        return F.sum(F.when(F.expr(condition), F.abs("change")).otherwise(0))
+
+    first_shown, last_shown = (month_index(F.to_date(F.lit(f"{m}-01"))) for m in (first_month, horizon))
+    # Changes before the first month shown only make up its opening value.
+    sums = moved.groupBy(F.greatest("m", first_shown - 1).alias("m")).agg(
+        F.sum("change").alias("change"),
+        total("was = 0 and now > 0").alias("new_mrr"),
+        total("was > 0 and now > was").alias("expansion"),
+        total("now > 0 and now < was").alias("contraction"),
+        total("was > 0 and now = 0").alias("churned"),
+    )
+    calendar = spark.range(1).select(F.explode(F.sequence(first_shown - 1, last_shown)).alias("m"))
+    closing = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("m"))
+    months = calendar.join(sums, "m", "left").withColumn("closing", closing)
+    months = months.withColumn("opening", F.col("closing") - F.coalesce("change", F.lit(0))).filter(F.col("m") >= first_shown)
+    amounts = ("opening", "new_mrr", "expansion", "contraction", "churned", "closing")
+    return months.select(
+        month_from_index("m").alias("month_start"),
+        *[half_up_ratio(F.coalesce(a, F.lit(0)), F.lit(1200), 2, 18).alias(a) for a in amounts],
+    )
+
+
 def cohort_retention(
     spark: SparkSession, data_dir: str, months=(1, 3, 6, 12), as_of: str = "2021-12-31"
 ) -> DataFrame:

@@ -168,3 +168,27 @@ SELECT cohort_month, CAST(months_after AS INTEGER) AS months_after, CAST(custome
        AS DECIMAL(5,1)) AS retained_pct
 FROM a
 """
+
+MRR_MOVEMENTS_SQL = "WITH " + _SUBS + """,
+months AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2021-12-01', INTERVAL 1 MONTH)) AS DATE) AS month_start),
+people AS (SELECT DISTINCT customer_id FROM s),
+v AS (
+  SELECT m.month_start, p.customer_id,
+    coalesce((SELECT arg_max(o.plan_id, o.pos) FROM o WHERE o.customer_id = p.customer_id AND o.start_date < m.month_start), 4) AS was,
+    coalesce((SELECT arg_max(o.plan_id, o.pos) FROM o WHERE o.customer_id = p.customer_id AND o.start_date <= last_day(m.month_start)), 4) AS now
+  FROM months m, people p),
+u AS (
+  SELECT month_start, CASE was WHEN 1 THEN 11880 WHEN 2 THEN 23880 WHEN 3 THEN 19900 ELSE 0 END AS was,
+    CASE now WHEN 1 THEN 11880 WHEN 2 THEN 23880 WHEN 3 THEN 19900 ELSE 0 END AS now FROM v),
+t AS (
+  SELECT month_start, sum(was) AS opening, sum(CASE WHEN was = 0 THEN now ELSE 0 END) AS new_mrr,
+    sum(CASE WHEN was > 0 AND now > was THEN now - was ELSE 0 END) AS expansion,
+    sum(CASE WHEN now > 0 AND now < was THEN was - now ELSE 0 END) AS contraction,
+    sum(CASE WHEN now = 0 THEN was ELSE 0 END) AS churned, sum(now) AS closing
+  FROM u GROUP BY 1)
+SELECT month_start, """ + ", ".join(
+    f"CAST((({a} * 200 + 1200) // 2400) / 100 AS DECIMAL(18,2)) AS {a}"
+    for a in ("opening", "new_mrr", "expansion", "contraction", "churned", "closing")
+) + """
+FROM t
+"""

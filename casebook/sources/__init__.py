@@ -1,7 +1,7 @@
 """Table scans under declared schemas, and table sinks."""
 
 from casebook.sources.tables import RAW_SCHEMAS, lookup_table, scan_table, table_path, typed_load
-from casebook.sources.sinks import append_query, materialize, replace_table
+from casebook.sources.sinks import materialize, merge_rows, read_merged, replace_partitions, replace_table
 
 __all__ = [
     "RAW_SCHEMAS",
@@ -9,7 +9,9 @@ __all__ = [
     "scan_table",
     "table_path",
     "typed_load",
-    "append_query",
     "materialize",
+    "merge_rows",
+    "read_merged",
+    "replace_partitions",
     "replace_table",
 ]

@@ -17,6 +17,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "sequence_number int, event_time timestamp_ntz",
     "site_users": "user_id bigint, cookie_id string, start_date timestamp_ntz",
     "page_hierarchy": "page_id int, page_name string, product_category string, product_id int",
+    "campaign_identifier": "campaign_id bigint, products string, campaign_name string, start_date date, end_date date",
     "weekly_sales": "week_date string, region string, platform string, segment string, "
     "customer_type string, transactions int, sales bigint",
     "customer_nodes": "customer_id bigint, region_id int, node_id int, start_date date, end_date date",

@@ -1,12 +1,10 @@
-"""Shared pieces of the streaming jobs: table sources, run-to-completion, and changelog tables.
+"""Shared pieces of the streaming jobs: table sources, run-to-completion, and tables kept current by key.
 
 Jobs read a table folder (or a single Parquet file) as a file stream under
-the declared schema.  Incrementally updated results are kept as a changelog:
-each micro-batch writes its updated rows into its own ``batch_id`` partition,
-overwriting that partition if the batch is replayed after a failure, so every
-batch lands exactly once.  The changelog lies in the job's checkpoint folder:
-if that folder is lost, the job starts afresh and no old change can win.  Each
-run ends by storing the current table, the latest row per key.
+the declared schema.  Incrementally updated results are merged into a stored
+table of one row per key: each micro-batch replaces the rows whose keys it
+changed.  A batch that is replayed after a failure replaces them by the same
+rows again, so every batch counts once.
 """
 
 from __future__ import annotations
@@ -15,10 +13,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from casebook.session import checkpoint_path, output_path
-from casebook.sources.sinks import replace_table
+from casebook.sources.sinks import merge_rows, read_merged
 from casebook.sources.tables import schema_of, table_path
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -32,11 +30,6 @@ def _fs_status(spark: SparkSession, path: str):
     return fs, p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_status(spark, path)
-    return bool(fs.exists(p))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a file stream under its declared schema."""
     path = table_path(data_dir, name)
@@ -63,21 +56,6 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def changelog_writer(path: str):
-    """A foreachBatch function that stores each micro-batch's rows in its own ``batch_id`` partition."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
 def upsert_stream(
     spark: SparkSession,
     rows: DataFrame,
@@ -87,30 +65,20 @@ def upsert_stream(
     schema: str,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Run a streaming aggregate over all available input and store its current rows, one per key.
+    """Run a streaming aggregate over all available input and merge its changed rows into the job's table.
 
-    ``finish`` completes each micro-batch of changed rows.  The table is written under the name of the job.
+    ``finish`` completes each micro-batch of changed rows.  The table has one row per key and is returned as it then
+    stands.  A stream without progress, such as after a lost checkpoint, begins with an empty table.
     """
-    folder = checkpoint_path(spark, job, data_dir)
-    store = changelog_writer(f"{folder}/changes")
+    table, fields = output_path(spark, job, data_dir), StructType.fromDDL(schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = finish(batch).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        merge_rows(changed, table, keys, start_over=batch_id == 0)
+
     run_available(
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store(finish(batch), batch_id))
-        .option("checkpointLocation", f"{folder}/progress")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint_path(spark, job, data_dir))
     )
-    return replace_table(current_rows(spark, f"{folder}/changes", keys, schema), output_path(spark, job, data_dir))
-
-
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The latest stored row per key of a changelog table."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(
-        *[F.col(k).cast(schema[k].dataType).alias(k) for k in keys],
-        *[F.col(f"_v.{v}").cast(schema[v].dataType).alias(v) for v in values],
-    ).select(*[f.name for f in schema.fields])
+    return read_merged(spark, table, fields)

@@ -24,7 +24,8 @@ from casebook.plans.clickstream import VISIT_SUMMARY_COLUMNS, finish_visits, sto
 from casebook.plans.ingest import CLEAN_COLUMNS, EVENT_COLUMNS, check_events, clean_events, quarantined_events
 from casebook.session import checkpoint_path, output_path
 from casebook.sources import lookup_table
-from casebook.streaming.common import path_exists, run_available, stream_table, upsert_stream, use_rocksdb_state
+from casebook.sources.sinks import path_exists
+from casebook.streaming.common import run_available, stream_table, upsert_stream, use_rocksdb_state
 
 CLEAN_SCHEMA = (
     "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, "

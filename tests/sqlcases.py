@@ -1,6 +1,6 @@
 """Pairs each job with its reference SQL, for the parametrised comparison tests."""
 
-from casebook.streaming import balances, balances_sql, events, events_sql
+from casebook.streaming import balances, balances_sql, events, events_sql, ratings, ratings_sql
 from casebook.plans import (
     audits,
     audits_sql,
@@ -11,11 +11,19 @@ from casebook.plans import (
     ingest,
     ingest_sql,
     ledger,
+    ledger_load,
+    ledger_load_sql,
     ledger_sql,
+    node_history,
+    node_history_sql,
+    people,
+    people_sql,
     recipes,
     recipes_sql,
     retail,
     retail_sql,
+    shopping,
+    shopping_sql,
     subscriptions,
     subscriptions_sql,
 )
@@ -42,4 +50,9 @@ ALL = (
     + pairs(ingest, ingest_sql)
     + pairs(events, events_sql)
     + pairs(balances, balances_sql)
+    + pairs(ratings, ratings_sql)
+    + pairs(ledger_load, ledger_load_sql)
+    + pairs(node_history, node_history_sql)
+    + pairs(people, people_sql)
+    + pairs(shopping, shopping_sql)
 )

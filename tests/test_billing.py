@@ -60,3 +60,12 @@ def test_payment_schedule_by_rules(spark, folder):
     assert c5 == [(2, D(2020, 1, 31)), (2, D(2020, 2, 29)), (2, D(2020, 3, 31)), (2, D(2020, 4, 30)),
                   (1, D(2020, 5, 10)), (1, D(2020, 6, 10)), (1, D(2020, 7, 10))]
     assert all(d.year == 2020 for _, _, d, _, _ in rows)
+
+
+def test_upgrade_price_depends_on_the_basic_due_date(spark, tmp_path):
+    d = str(tmp_path / "tables")
+    # Made-up customers who start basic on 31 January and upgrade in late March, when basic is due on the 31st.
+    rows = [r for day in (28, 29, 30, 31) for r in ((day, 1, D(2020, 1, 31)), (day, 2, D(2020, 3, day)))]
+    write_table(spark, d, "subscriptions", rows)
+    got = {c: a for c, p, when, a, _ in _table(billing.payment_schedule_by_rules(spark, d)) if p == 2 and when.month == 3}
+    assert got == {28: Decimal("10.00"), 29: Decimal("10.00"), 30: Decimal("10.00"), 31: Decimal("19.90")}

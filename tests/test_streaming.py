@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from casebook.plans import clickstream, ingest
+from casebook.sources import read_merged
 from casebook.sources.tables import RAW_SCHEMAS, table_path
 from casebook.streaming import balances, events
 
@@ -142,4 +144,19 @@ def test_lost_checkpoint_starts_afresh_over_stored_output(spark, folder, tmp_pat
     _write_part(spark, folder, "customer_transactions", [(3, dt.date(2022, 3, 1), "deposit", 9)], 3)
     got = _rows(balances.stream_customer_balances(spark, folder))
     assert got == [*want, (3, 9, 1, dt.date(2022, 3, 1))]
-    assert _rows(spark.read.parquet(output_path(spark, "stream_customer_balances", folder))) == got
+    table = output_path(spark, "stream_customer_balances", folder)
+    assert _rows(read_merged(spark, table, StructType.fromDDL(balances.BALANCE_SCHEMA))) == got
+
+
+def test_stored_balances_do_not_grow_with_runs(spark, folder):
+    from casebook.session import output_path
+
+    # Made-up transactions: every run changes the same two customers.
+    sizes = []
+    for day in range(1, 7):
+        _write_part(spark, folder, "customer_transactions", [(1, dt.date(2022, 1, day), "deposit", 5), (2, dt.date(2022, 1, day), "deposit", 6)], day)
+        got = balances.stream_customer_balances(spark, folder)
+        assert _rows(got) == [(1, 5 * day, day, dt.date(2022, 1, day)), (2, 6 * day, day, dt.date(2022, 1, day))]
+        table = output_path(spark, "stream_customer_balances", folder)
+        sizes.append(spark.read.schema("customer_id bigint").parquet(table).count())  # rows of all stored versions
+    assert max(sizes) <= 4
