@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.llm.components import connected_components
-from casebook.llm.scratch import Scratch, scratch_tables
+from casebook.operators.components import connected_components
+from casebook.sources.scratch import Scratch, scratch_tables
 from casebook.llm.textblocks import NOT_SPACE, blocks, grams, mix, words
 from casebook.llm.textcolumns import add_text_columns
 
