@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from casebook.llm.byte_bpe import encode_texts, read_ranks
 from casebook.llm.decontaminate import mark_contaminated
+from casebook.llm.fingerprints import similar_fingerprints
+from casebook.llm.infilling import fill_in_middle, restore_text
 from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.packing import pack_tokens
+from casebook.llm.periodic import collapse_runs
 from casebook.llm.pseudonyms import pseudonymize
 from casebook.llm.quality import score_quality
 from casebook.llm.repeated_lines import remove_repeated_lines
@@ -93,3 +96,34 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     return encode_texts(scan_table(spark, data_dir, "documents"), read_ranks(vocabulary_path()), with_ids=False)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in 4 bits at most."""
+    return similar_fingerprints(scan_table(spark, data_dir, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one with most repetitions, and digests of all runs and of what is left."""
+    found = collapse_runs(docs)
+    none = F.struct(*[F.lit(None).cast("bigint").alias(c) for c in ("start", "length", "period")])
+    # Runs come by start and period, so the first of equal ones stays.  Their ratios are compared exactly.
+    most = F.aggregate(
+        "runs", none, lambda best, run: F.when(best.period.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best)
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, with digests of the example and of the restored text."""
+    made = fill_in_middle(scan_table(spark, data_dir, "documents").select("doc_id", "text"))
+    example = F.coalesce("text", F.lit(""))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(example, 256).alias("output_sha256"), F.sha2(restore_text(example, F.col("form")), 256).alias("restored_sha256"),
+    )
