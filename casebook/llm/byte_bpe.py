@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from casebook.llm.textblocks import blocks, mix, span_hashes
 from casebook.llm.textcolumns import add_text_columns
 
-#: Memoised merges per worker; the memo starts afresh when it is full.
+#: Merged pieces that a worker remembers, at some 30 bytes each; it starts afresh when it has so many.
 MEMO_PIECES = 500_000
-TEXT_BLOCK_BYTES = 1 << 21
+TEXT_BLOCK_BYTES = 1 << 20
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: White space of the split pattern: the characters with the Unicode property White_Space.
@@ -128,6 +128,33 @@ def piece_keys(pieces: Sequence[bytes]) -> np.ndarray:
     return span_hashes(data, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends)
 
 
+class MergedPieces:
+    """The token ids of pieces merged earlier, in a few arrays sorted by the pieces' keys."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts = self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each key in the arrays, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
+
+    def add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        if len(self.keys) + len(keys) > MEMO_PIECES:
+            self.__init__()
+        starts = np.cumsum(sizes) - sizes + len(self.ids)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.starts = np.concatenate([self.starts, starts])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary: token bytes with their ranks, which are the token ids."""
 
@@ -139,7 +166,7 @@ class ByteBpe:
         pieces = list(ranks)
         self._ids = np.fromiter(ranks.values(), dtype=np.int64, count=len(ranks))
         self._whole = PerfectHash(piece_keys(pieces))
-        self._memo: dict[int, bytes] = {}
+        self._merged = MergedPieces()
         self._decimals: list[str] = []
 
     def __reduce__(self):
@@ -149,7 +176,7 @@ class ByteBpe:
     def _restore(cls, ranks, tokens, ids, whole) -> ByteBpe:
         made = cls.__new__(cls)
         made.ranks, made.tokens, made._ids, made._whole = ranks, tokens, ids, whole
-        made._memo, made._decimals = {}, []
+        made._merged, made._decimals = MergedPieces(), []
         return made
 
     def merge(self, piece: bytes) -> list[int]:
@@ -206,24 +233,22 @@ class ByteBpe:
             sample = np.zeros(len(keys), dtype=np.int64)
             sample[which] = np.arange(len(which))
             found = self._whole.find(keys)
-            ids: list[bytes] = [b""] * len(keys)  # token ids as 32-bit numbers
-            whole = np.flatnonzero(found >= 0)
-            for k, token in zip(whole.tolist(), self._ids[found[whole]].tolist()):
-                ids[k] = array("i", (token,)).tobytes()
-            memo, text = self._memo, data.tobytes()
+            # A piece's ids start at ``begins`` in one array: those of whole tokens, of earlier pieces, then of new ones.
+            begins, sizes = found.copy(), np.ones(len(keys), dtype=np.int64)
             rest = np.flatnonzero(found < 0)
-            for k, key, a, b in zip(
-                rest.tolist(), keys[rest].tolist(), starts[sample[rest]].tolist(), ends[sample[rest]].tolist()
-            ):
-                known = memo.get(key)
-                if known is None:
-                    if len(memo) >= MEMO_PIECES:
-                        memo.clear()
-                    known = memo[key] = array("i", self.merge(text[a:b])).tobytes()
-                ids[k] = known
-            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-            flat = np.frombuffer(b"".join(ids), dtype=np.int32)
-            begins = np.cumsum(sizes) - sizes
+            at, known = self._merged.find(keys[rest])
+            begins[rest[known]] = len(self._ids) + self._merged.starts[at[known]]
+            sizes[rest[known]] = self._merged.sizes[at[known]]
+            rest, text = rest[~known], data.tobytes()
+            new, lengths = array("i"), []
+            for a, b in zip(starts[sample[rest]].tolist(), ends[sample[rest]].tolist()):
+                merged = self.merge(text[a:b])
+                new.extend(merged)
+                lengths.append(len(merged))
+            new, lengths = np.array(new, dtype=np.int32), np.array(lengths, dtype=np.int64)
+            flat = np.concatenate([self._ids.astype(np.int32), self._merged.ids, new])
+            begins[rest], sizes[rest] = len(flat) - len(new) + np.cumsum(lengths) - lengths, lengths
+            self._merged.add(keys[rest], lengths, new)
             lengths = sizes[which]
             out_ends = np.cumsum(lengths)
             shift = np.repeat(begins[which] - (out_ends - lengths), lengths)

@@ -44,6 +44,7 @@ def add_text_columns(
                     [batch.column(i).slice(row, rows) for i in range(len(kept))] + list(arrays), kept + new
                 )
                 row += rows
+            pa.default_memory_pool().release_unused()  # a worker is kept for later tasks, and its free memory with it
 
     made = read.mapInArrow(run, schema)
     return made.select(
