@@ -5,6 +5,9 @@ a rank for twice as many lines comes from the ranks of the two halves.  Suffixes
 that common prefix, so an interval of several suffixes is a run of lines that repeats; the longest runs are unions
 of such intervals.  A suffix that no other shares drops out, so each step works on fewer rows.
 
+A run of short lines counts by its characters in all, so its ends can be too short to count alone.  They are found by
+the shortest runs of enough characters from each line on and up to each line: every longer run is made up of such.
+
 Long lines are cut behind their longer sentences, and each part counts as a line.  So a passage is found too where it
 stands within other lines in each document.
 """
@@ -39,13 +42,50 @@ def _first_ranks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _runs_of_short_lines(ranked: DataFrame, min_chars: int) -> DataFrame:
+    """Later copies of the shortest runs of three lines or more with ``min_chars`` characters, from or up to each line.
+
+    Lines of one character at least make such a run in ``min_chars`` lines, so only lines this close are looked at.
+    """
+    order = Window.partitionBy("at.id", "at.doc").orderBy("at.place")
+    place = F.col("at.place")
+    short = F.col("chars") + F.max("chars").over(order.rangeBetween(1, 1)) < min_chars
+    near = ranked.select("at", "rank", "chars", short.alias("short"))
+    near = near.withColumn("near", F.max("short").over(order.rangeBetween(-min_chars, min_chars))).filter("near")
+    line = F.struct(place.alias("place"), "rank", "chars")
+    near = near.select(
+        "at",
+        F.collect_list(line).over(order.rangeBetween(0, min_chars)).alias("on"),
+        F.reverse(F.collect_list(line).over(order.rangeBetween(-min_chars, 0))).alias("back"),
+    )
+
+    def shortest(lines: str, step: int) -> Column:
+        unbroken = F.filter(lines, lambda x, i: x.place == place + step * i)
+        none = F.struct(F.lit(0).cast("bigint").alias("chars"), F.lit(0).alias("lines"), F.lit(step).cast("bigint").alias("text"))
+        return F.aggregate(
+            unbroken,
+            none,
+            lambda run, x: F.when(run.chars >= min_chars, run).otherwise(
+                F.struct((run.chars + x.chars).alias("chars"), (run.lines + 1).alias("lines"), F.xxhash64(run.text, x["rank"]).alias("text"))
+            ),
+        )
+
+    runs = near.select("at", F.explode(F.array(
+        F.struct(F.lit(0).alias("back"), shortest("on", 1).alias("run")), F.struct(F.lit(1).alias("back"), shortest("back", -1).alias("run"))
+    )).alias("r")).select("at", "r.back", "r.run.*").filter((F.col("chars") >= min_chars) & (F.col("lines") > 2))
+    first = runs.groupBy("text").agg(F.min("at").alias("first"))
+    start = F.when(F.col("back") == 1, place - F.col("lines") + 1).otherwise(place)
+    later = runs.join(first, "text").filter("at <> first")
+    return later.select(F.col("at.doc").alias("doc"), start.alias("start"), (start + F.col("lines")).alias("end"))
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """All documents, with the later copies of repeated runs of lines taken out of their texts.
 
-    The copy in the document of the smallest id stays.  No run shorter than ``min_chars`` characters is removed, and
-    every repeated run of twice that length is.  Lines are compared without trailing white space, and so are parts of
+    The copy in the document of the smallest id stays.  Every repeated run of ``min_chars`` characters or more is removed,
+    and no shorter one.  Lines are compared without trailing white space, and so are parts of
     lines that end with a sentence of 40 characters or more.  Adds ``removed_lines``, the number of lines and such
     parts taken out, in place of a column of that name; all other columns stay.  Null and empty texts stay as they
     are.  Rows that repeat both id and text are treated alike: what an earlier document holds goes from each of them.
@@ -63,9 +103,9 @@ def remove_repeated_lines(
         )
         lines = scratch.keep(lines)  # splitting the texts is the largest part of the work
         ranked = lines.join(_first_ranks(lines), "line").select("at", "rank", "first", "chars")
-        runs, span = [], 1
+        ranked = scratch.keep(ranked)
+        runs, span = [_runs_of_short_lines(ranked, min_chars)], 1
         while True:
-            ranked = scratch.keep(ranked)
             runs.append(
                 ranked.filter((F.col("at") != F.col("first")) & (F.col("chars") >= min_chars)).select(
                     F.col("at.doc").alias("doc"), F.col("at.place").alias("start"), (F.col("at.place") + span).alias("end")
@@ -82,7 +122,7 @@ def remove_repeated_lines(
             groups = scratch.keep(groups)
             if groups.isEmpty():
                 break
-            ranked = pairs.join(groups, ["rank", "next"]).select("at", F.col("new").alias("rank"), "first", "chars")
+            ranked = scratch.keep(pairs.join(groups, ["rank", "next"]).select("at", F.col("new").alias("rank"), "first", "chars"))
             span *= 2
         found = runs[0]
         for more in runs[1:]:

@@ -142,3 +142,30 @@ def test_repeated_items_are_read_once(spark):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     got = [item for block in benchmark_blocks(benchmark, "item_id", "text", 200) for item in block]
     assert sorted(got) == sorted({(str(i or ""), t) for i, t in items if t is not None})
+
+
+def test_short_lines_count_together(spark):
+    a, b, c = "a" * 70, "b" * 7, "c" * 7
+    rows = [(1, "\n".join(["x" * 50, a, b, c, "y" * 50]), "x", 0), (2, "\n".join([a, b, c, "z" * 50]), "x", 0), (3, "\n".join([b, c, "w" * 50]), "x", 0)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "z" * 50, 3: rows[2][1]}
+
+
+def test_removed_lines_equal_those_of_a_plain_search(spark):
+    rng = random.Random(11)
+    alphabet = [c * n for c, n in zip("abcdefghijkl", (1, 2, 3, 5, 9, 13, 19, 20, 21, 39, 40, 60))]
+    docs = [[rng.choice(alphabet[: rng.randrange(3, 13)]) for _ in range(rng.randrange(1, 26))] for _ in range(60)]
+    earlier: set[tuple] = set()  # every run of lines that starts earlier, in order of documents and lines
+    want = {}
+    for i, lines in enumerate(docs):
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(map(len, run)) >= 40 and run in earlier:
+                    gone.update(range(start, end))
+            earlier.update(tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1))
+        want[i] = len(gone), "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    rows = [(i, "\n".join(lines), "x", 0) for i, lines in enumerate(docs)]
+    got = {r.doc_id: (r.removed_lines, r.text.rstrip("\n")) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert got == want
