@@ -1,8 +1,9 @@
 """Deals documents into shards of near-equal row counts that all have the mixture of sources of the whole.
 
 Proportional stratified interleaving: each source's rows are shuffled by a seeded hash and ranked; a row's
-fractional rank (rank over the source's row count) then places it among the rows of all sources, and equal cuts of
-that order are the shards.  Each shard so takes its share of every source, up to one row.
+fractional rank (rank over the source's row count, shifted by less than one rank) then places it among the rows of all
+sources, and equal cuts of that order are the shards.  Each shard so takes its share of every source, up to one row.  The
+shift is drawn for each source, which spreads sources of few rows over all shards.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ def _ranked(rows: DataFrame, within: list[str], range_column: str, order: list[C
     )
 
 
+def source_shift(seed: int, source_column: str) -> Column:
+    """A number from 0 to 1, drawn for each source."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.lit("shift"), source_column), F.lit(1 << 20)) + 0.5) / (1 << 20)
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -69,7 +75,7 @@ def assign_shards(
     ties = [F.col("id"), F.col("text_crc32"), F.col("size")]
     rows = rows.withColumn("part", F.pmod(F.shiftright("shuffled", 20), F.lit(RANGES)))
     rows = _ranked(rows, ["source"], "part", [F.col("shuffled"), *ties], "rank")
-    fraction = (2 * F.col("rank") + 1) / (2 * F.col("rank_of"))
+    fraction = (F.col("rank") + source_shift(seed, "source")) / F.col("rank_of")
     rows = rows.withColumn("fraction", fraction).withColumn("part", F.floor(F.col("fraction") * RANGES))
     rows = rows.withColumn("all", F.lit(0))
     rows = _ranked(rows, ["all"], "part", [F.col("fraction"), F.xxhash64(F.lit(seed), "source"), F.col("source"), *ties], "position")
