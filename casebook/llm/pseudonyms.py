@@ -31,13 +31,13 @@ DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d)|[0-3]?\d[./][01]?\d[./](?:19|20)\d\d
 PERSONAL = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\d.])(?:{DATE}|{SOCIAL}|{ADDRESS}|{PHONE}|{CARD})"
 
 
-def _keyed(key: str, kind: str, turn: int, value: Column) -> Column:
+def _keyed(key: Column, kind: str, turn: int, value: Column) -> Column:
     """A number of 56 bits from a keyed hash."""
-    text = F.concat(F.lit(f"{key}|{kind}|{turn}|"), value.cast("string"), F.lit(f"|{key}"))
+    text = F.concat(key, F.lit(f"|{kind}|{turn}|"), value.cast("string"), F.lit("|"), key)
     return F.conv(F.substring(F.sha2(text, 256), 1, 14), 16, 10).cast("bigint")
 
 
-def permute(value: Column, halves: tuple[int, int], key: str, kind: str) -> Column:
+def permute(value: Column, halves: tuple[int, int], key: Column, kind: str) -> Column:
     """A keyed one-to-one map of the whole numbers from 0 to the product of ``halves`` less one."""
     a, b = halves
     state = F.array(F.struct(F.floor(value / b).cast("bigint").alias("x"), F.pmod(value, F.lit(b)).cast("bigint").alias("y")))
@@ -46,7 +46,7 @@ def permute(value: Column, halves: tuple[int, int], key: str, kind: str) -> Colu
     return F.transform(state, lambda v: v.x * b + v.y)[0]
 
 
-def _round(turn: int, a: int, b: int, key: str, kind: str) -> Callable[[Column], Column]:
+def _round(turn: int, a: int, b: int, key: Column, kind: str) -> Callable[[Column], Column]:
     """One half moves on by a keyed function of the other, within its own range."""
     if turn % 2:
         return lambda v: F.struct(F.pmod(v.x + _keyed(key, kind, turn, v.y), F.lit(a)).alias("x"), v.y.alias("y"))
@@ -71,7 +71,7 @@ def _number(digits: Column, width: int) -> Column:
     return F.lpad(digits.cast("string"), width, "0")
 
 
-def _card(text: Column, key: str) -> Column:
+def _card(text: Column, key: Column) -> Column:
     """Another number of the same length and first digit, with its check digit."""
     digits = _digits(text)
     out = text
@@ -84,7 +84,7 @@ def _card(text: Column, key: str) -> Column:
     return out
 
 
-def _phone(text: Column, key: str) -> Column:
+def _phone(text: Column, key: Column) -> Column:
     """Another number.  Those whose area and exchange start with 2 to 9 are permuted among themselves, and so are the others."""
     digits = _digits(text)
     own = F.substring(digits, -10, 10)
@@ -116,13 +116,13 @@ def _phone(text: Column, key: str) -> Column:
     return F.when((area >= 200) & (exchange >= 200), usual).otherwise(other)
 
 
-def _address(text: Column, key: str) -> Column:
+def _address(text: Column, key: Column) -> Column:
     number = F.aggregate(F.split(text, r"\."), F.lit(0).cast("bigint"), lambda n, part: n * 256 + part.cast("bigint"))
     bytes_of = lambda v: F.concat_ws(".", *[F.pmod(F.shiftright(v, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0)])
     return F.transform(F.array(permute(number, (65_536, 65_536), key, "address")), bytes_of)[0]
 
 
-def _social(text: Column, key: str) -> Column:
+def _social(text: Column, key: Column) -> Column:
     """Another number with a valid area (001-899 but 666), group and serial."""
     area, group, serial = (F.substring(text, at, n).cast("bigint") for at, n in ((1, 3), (5, 2), (8, 4)))
     place = area - F.when(area > 666, 2).otherwise(1)
@@ -145,7 +145,7 @@ def _day(text: Column) -> Column:
     return F.coalesce(iso, F.try_to_date(F.translate(text, ".", "/"), "d/M/yyyy"))
 
 
-def _date(text: Column, key: str) -> Column:
+def _date(text: Column, key: Column) -> Column:
     """Another date, in the same order of parts; day and month get two digits."""
     new = permute(F.datediff(_day(text), F.lit(FIRST_DAY).cast("date")).cast("bigint"), DAY_HALVES, key, "date")
     day = F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int"))
@@ -153,12 +153,12 @@ def _date(text: Column, key: str) -> Column:
     return F.when(text.rlike("^....-"), F.date_format(day, "yyyy-MM-dd")).otherwise(slashed)
 
 
-def _email(text: Column, key: str) -> Column:
-    name = F.translate(F.substring(F.sha2(F.concat(F.lit(f"{key}|mail|"), F.lower(text)), 256), 1, 16), "0123456789", "ghijklmnop")
+def _email(text: Column, key: Column) -> Column:
+    name = F.translate(F.substring(F.sha2(F.concat(key, F.lit("|mail|"), F.lower(text)), 256), 1, 16), "0123456789", "ghijklmnop")
     return F.concat(name, F.lit("@mail.example"))
 
 
-def _pseudonym(text: Column, key: str) -> Column:
+def _pseudonym(text: Column, key: Column) -> Column:
     in_range = F.datediff(_day(text), F.lit(FIRST_DAY).cast("date")).between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
     return (
         F.when(F.contains(text, F.lit("@")), _email(text, key))
@@ -180,12 +180,18 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     in lower case.  Adds ``replaced``, the number of entries that changed, in place of a column of that name; all
     other columns stay.  Null and empty texts stay as they are; repeated rows get the same pseudonyms; an empty table
     gives an empty result.
+
+    Whoever knows the key can reverse the pseudonyms, so it must not be empty.  It reaches the tasks as the value of a
+    subquery and stands in no query plan, and so in no event log either.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
     text = F.col(f"`{text_column}`")
     # Every entry holds a digit or an at sign, which is quickly looked for.
     entries = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    found = docs.drop("replaced").withColumn("__entries", entries)
-    found = found.withColumn("__new", F.transform("__entries", lambda entry: F.coalesce(_pseudonym(entry, key), entry)))
+    found = docs.drop("replaced").withColumns({"__entries": entries, "__key": secret})
+    found = found.withColumn("__new", F.transform("__entries", lambda entry: F.coalesce(_pseudonym(entry, F.col("__key")), entry)))
     between = F.split(text, PERSONAL, -1)
     rest = F.zip_with("__new", F.slice(between, F.lit(2), F.size("__new")), lambda new, after: F.concat(new, after))
     written = F.when(F.size("__entries") > 0, F.concat(between[0], F.array_join(rest, ""))).otherwise(text)

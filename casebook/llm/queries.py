@@ -26,7 +26,7 @@ SHARDS = 40
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: The first id that the vocabulary leaves free.
 END_OF_TEXT = 50256
-#: Names the setting with the secret key of the pseudonyms; without it they can be reproduced by anyone.
+#: Names the setting with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "casebook.pseudonym.key"
 
 
@@ -68,8 +68,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data, under the key in ``casebook.pseudonym.key``."""
-    return pseudonymize(scan_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "casebook"))
+    """All documents with pseudonyms for personal data, under the key in ``casebook.pseudonym.key``, which must be set."""
+    return pseudonymize(scan_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, ""))
 
 
 def good_documents(labels: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _ranked(rows: DataFrame, within: list[str], range_column: str, order: list[C
 
 def source_shift(seed: int, source_column: str) -> Column:
     """A number from 0 to 1, drawn for each source."""
-    return (F.pmod(F.xxhash64(F.lit(seed), F.lit("shift"), source_column), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    return (F.pmod(F.xxhash64(F.lit(seed), F.lit("shift"), source_column), F.lit(1 << 40)) + 0.5) / (1 << 40)
 
 
 def assign_shards(
