@@ -3,27 +3,38 @@
 The minimum hash of the word grams in each sliding window is its fingerprint.  A window that a document shares
 with a benchmark item has the same fingerprint in both, so joining fingerprints misses no shared window; each
 joined hit is then extended to its whole window, which must match.
+
+Spark tasks compute the fingerprints of both sides.  Documents are read with a filter of a fixed size at hand, which
+holds the benchmark's fingerprints and windows as single bits.  So only windows that are probably an item's enter the
+join, and a larger benchmark takes no more memory.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.llm.textblocks import ALPHANUMERIC, blocks, grams, spans, words
+from casebook.llm.textblocks import ALPHANUMERIC, blocks, grams, words
 from casebook.llm.textcolumns import add_text_columns
+from casebook.sources.scratch import scratch_tables
 
 WINDOW = 13
 GRAM = 5
 #: A document is contaminated if one word in so many lies in a benchmark passage.
 ONE_IN = 20
-#: Benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
-BENCHMARK_BYTES = 16 << 20
+#: The filter has 64 bits for each value of so many leading bits of a hash: 8 MB.
+FILTER_SLOT_BITS = 20
+#: Results are sent to all documents if they have at most so many stretches and items, and joined by shuffle otherwise.
+BROADCAST_ENTRIES = 200_000
+
+_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+#: What stands before the first word, or a word (its first character as group 1) with what follows it.
+_START_OR_WORD = f"^[{_BETWEEN_WORDS}]+|([^{_BETWEEN_WORDS}])[^{_BETWEEN_WORDS}]*[{_BETWEEN_WORDS}]*"
+_WINDOWS = "windows array<struct<first: int, size: int, print: bigint, hash: bigint>>"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,66 +52,110 @@ def _grams_at(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return grams(hashes[at[:, None] + np.arange(n)].ravel(), n)[::n] if len(at) else np.zeros(0, dtype=np.uint64)
 
 
-class Passages:
-    """The windows and fingerprints of some benchmark items."""
+def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the filter has the bit of each hash."""
+    slot = (hashes >> np.uint64(64 - FILTER_SLOT_BITS)).astype(np.int64)
+    return (bits[slot] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _window_lists(pick: Callable[[np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]):
+    """Lists the windows of each text in a batch; ``pick`` yields size, positions, fingerprints and hashes of some."""
+
+    def run(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        for _, _, data, offsets in blocks(texts):
+            hashes, first = words(data, offsets, ALPHANUMERIC)
+            parts = [(at, np.full(len(at), size), prints, whole) for size, at, prints, whole in pick(hashes, first)]
+            none = (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64),) * 2
+            at, size, prints, whole = (np.concatenate(column) for column in zip(none, *parts))
+            order = np.argsort(at, kind="stable")
+            at = at[order]
+            row = np.searchsorted(first, at, side="right") - 1
+            fields = [
+                pa.array((at - first[row]).astype(np.int32)),
+                pa.array(size[order].astype(np.int32)),
+                pa.array(prints[order].view(np.int64)),
+                pa.array(whole[order].view(np.int64)),
+            ]
+            windows = pa.StructArray.from_arrays(fields, ["first", "size", "print", "hash"])
+            yield [pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first).astype(np.int32)), windows)]
+
+    return run
+
+
+def _places(first: np.ndarray, size: int) -> np.ndarray:
+    """Positions from which a text has ``size`` more words."""
+    row_end = np.repeat(first[1:], np.diff(first))
+    place = np.arange(len(row_end))
+    return place[place + size <= row_end]
+
+
+def item_windows(benchmark: DataFrame, item_column: str, text_column: str, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+    """The distinct windows of all items: ``size`` in words, ``print``, ``hash`` and the sorted ``items`` that have it.
+
+    An item with fewer words than a window is one window, and its own fingerprint.
+    """
+
+    def pick(hashes: np.ndarray, first: np.ndarray):
+        counts = np.diff(first)
+        at = _places(first, window)
+        if len(at):
+            yield window, at, _sliding_minimum(grams(hashes, gram), window - gram + 1)[at], _grams_at(hashes, at, window)
+        for size in np.unique(counts[(counts > 0) & (counts < window)]):
+            at = first[:-1][counts == size]
+            whole = _grams_at(hashes, at, int(size))
+            yield int(size), at, whole, whole
+
+    items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"), F.col(text_column).alias("text"))
+    listed = add_text_columns(items.distinct(), "text", ["item"], _WINDOWS, _window_lists(pick))
+    each = listed.select("item", F.explode("windows").alias("w")).select("item", "w.size", "w.print", "w.hash")
+    return each.groupBy("size", "print", "hash").agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
+def _window_filter(windows: DataFrame) -> np.ndarray:
+    """A bit for each fingerprint and window hash, in 64-bit words; of the same size for every benchmark."""
+    hashes = windows.select(F.explode(F.array("print", "hash")).alias("h"))
+    slots = hashes.groupBy(F.shiftrightunsigned("h", 64 - FILTER_SLOT_BITS).alias("slot")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")
+    )
+    found = slots.toArrow()
+    bits = np.zeros(1 << FILTER_SLOT_BITS, dtype=np.uint64)
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
 
-    def __init__(self, items: Iterable[tuple[str, str]], window: int, gram: int) -> None:
-        self.window, self.gram = window, gram
-        self.names: list[str] = []
-        prints: list[np.ndarray] = []
-        found: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for name, text in items:
-            for _, _, data, offsets in blocks(pa.array([text])):
-                hashes, _ = words(data, offsets, ALPHANUMERIC)
-            if not len(hashes):
+def _probable_windows(docs: DataFrame, text_column: str, windows: DataFrame, window: int, gram: int) -> DataFrame:
+    """Windows of the documents that pass the filter, by digest of the text."""
+    sizes = sorted(row.size for row in windows.select(F.col("size").alias("size")).distinct().collect())  # 1 to ``window``
+    known = docs.sparkSession.sparkContext.broadcast(_window_filter(windows))
+
+    def pick(hashes: np.ndarray, first: np.ndarray):
+        for size in sizes:
+            at = _places(first, size)
+            if not len(at):
                 continue
-            size = min(window, len(hashes))
-            found.setdefault(size, []).append((np.unique(grams(hashes, size)), len(self.names)))
-            self.names.append(name)
             if size == window:
-                prints.append(np.unique(_sliding_minimum(grams(hashes, gram), window - gram + 1)))
-        self.prints = np.unique(np.concatenate(prints)) if prints else np.zeros(0, dtype=np.uint64)
-        #: By window size: sorted hashes of the windows, and the item of each.
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for size, parts in found.items():
-            hashes = np.concatenate([h for h, _ in parts])
-            item = np.concatenate([np.full(len(h), i, dtype=np.int64) for h, i in parts])
-            order = np.argsort(hashes, kind="stable")
-            self.windows[size] = hashes[order], item[order]
-
-    def shared(self, hashes: np.ndarray, row_end: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Window size, positions and hashes of the windows of some documents that may be an item's."""
-        place = np.arange(len(hashes))
-        for size in self.windows:
-            if len(hashes) < size:
-                continue
-            whole = place[: len(hashes) - size + 1]
-            whole = whole[whole + size <= row_end[whole]]
-            if size == self.window:
-                least = _sliding_minimum(grams(hashes, self.gram), size - self.gram + 1)[whole]
-                whole = whole[_member(self.prints, least)]
-            yield size, whole, _grams_at(hashes, whole, size)
-
-
-def _member(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value is in a sorted array; runs of one value are looked up once."""
-    if not len(known) or not len(values):
-        return np.zeros(len(values), dtype=bool)
-    change = np.append(True, values[1:] != values[:-1])
-    own = values[change]
-    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-    return (known[at] == own)[np.cumsum(change) - 1]
-
-
-def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The distinct items in blocks of about ``block_bytes``, each small enough to hold in memory."""
-    items = benchmark.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.col(text_column).alias("text"))
-    items = items.filter(F.col("text").isNotNull()).distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, math.ceil(total / block_bytes))
-    for block in range(count):
-        part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block) if count > 1 else items
-        yield [tuple(row) for row in part.collect()]
+                prints = _sliding_minimum(grams(hashes, gram), size - gram + 1)[at]
+                probable = _in_filter(known.value, prints)
+                at, prints = at[probable], prints[probable]
+                whole = _grams_at(hashes, at, size)
+            else:
+                prints = whole = grams(hashes, size)[at]
+            probable = _in_filter(known.value, whole)
+            yield size, at[probable], prints[probable], whole[probable]
+
+    texts = docs.select(F.md5(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    listed = add_text_columns(texts, "text", ["text_key"], _WINDOWS, _window_lists(pick))
+    return listed.select("text_key", F.explode("windows").alias("w")).select("text_key", "w.*")
+
+
+def _stretches(hits: DataFrame) -> DataFrame:
+    """Per text, the stretches of words inside found windows."""
+    earlier = Window.partitionBy("text_key").orderBy("first", "last")
+    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    starts = hits.withColumn("starts", F.when(F.col("first") <= reached, 0).otherwise(1))
+    numbered = starts.withColumn("stretch", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("text_key", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("hits"))
 
 
 def mark_contaminated(
@@ -113,7 +168,6 @@ def mark_contaminated(
     window: int = WINDOW,
     gram: int = GRAM,
     one_in: int = ONE_IN,
-    block_bytes: int = BENCHMARK_BYTES,
 ) -> DataFrame:
     """The columns ``keep`` of every document, with the benchmark passages found in it.
 
@@ -125,76 +179,42 @@ def mark_contaminated(
 
     A null or empty text has no words and is never contaminated.  Items without words are never found; repeated
     items and ids count once.  With an empty benchmark nothing is found; empty documents give an empty result.
+    Texts of many megabytes are searched whole.  Documents of the same text are joined once.
     A kept column with the name of a result gives way to it.
     """
     results = ("n_words", "hits", "n_hit", "items", "items_sha256", "contaminated")
     keep = [c for c in keep if c not in results]
-    made, passes = docs, 0
-    for items in benchmark_blocks(benchmark, item_column, item_text_column, block_bytes):
-        passages = docs.sparkSession.sparkContext.broadcast(Passages(items, window, gram))
-        earlier = [f"__{name}_{i}" for i in range(passes) for name in ("hits", "items")]
-        fields = f"__n_words bigint, __hits_{passes} array<struct<first: int, last: int>>, __items_{passes} array<string>"
-        made = add_text_columns(made, text_column, [*dict.fromkeys([*keep, text_column]), *earlier], fields, _finder(passages))
-        passes += 1
-    hits = F.array_sort(F.concat(*[F.col(f"__hits_{i}") for i in range(passes)]))
-    items = F.array_sort(F.array_distinct(F.concat(*[F.col(f"__items_{i}") for i in range(passes)])))
-    covered = F.aggregate(
-        hits,
-        F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("total")),
-        lambda seen, hit: F.struct(
-            F.greatest(seen.end, hit.last).alias("end"),
-            (seen.total + F.greatest(F.lit(0), hit.last - F.greatest(seen.end, hit["first"]))).alias("total"),
-        ),
-        lambda seen: seen.total,
+    with scratch_tables(docs.sparkSession) as scratch:
+        # A window in many items has them all; texts carry the number of that set until each has it once.
+        known = scratch.keep(item_windows(benchmark, item_column, item_text_column, window, gram).withColumn("set", F.xxhash64("items")))
+        probable = _probable_windows(docs, text_column, known, window, gram)
+        joined = probable.join(known.drop("items"), ["size", "print", "hash"])
+        hits = scratch.keep(joined.select("text_key", "first", (F.col("first") + F.col("size")).alias("last"), "set").distinct())
+        sets = known.select("set", "items").dropDuplicates(["set"])
+        items = hits.select("text_key", "set").distinct().join(sets, "set").groupBy("text_key")
+        items = items.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        found = _stretches(hits.select("text_key", "first", "last").distinct()).join(items, "text_key").checkpoint()
+    if (found.agg(F.sum(F.size("hits") + F.size("items"))).first()[0] or 0) <= BROADCAST_ENTRIES:
+        found = F.broadcast(found)
+    texts = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),
+        F.md5(text_column).alias("text_key"),
+        F.coalesce(F.length(F.regexp_replace(text_column, _START_OR_WORD, "$1")), F.lit(0)).cast("bigint").alias("n_words"),
     )
-    return (
-        made.withColumn("__n_hit", covered)
-        .withColumn("__items", items)
-        .select(
-            *[F.col(f"`{c}`") for c in keep],
-            F.col("__n_words").alias("n_words"),
-            hits.alias("hits"),
-            F.col("__n_hit").alias("n_hit"),
-            F.col("__items").alias("items"),
-            F.sha2(F.array_join("__items", ","), 256).alias("items_sha256"),
-            ((F.col("__n_hit") > 0) & (one_in * F.col("__n_hit") >= F.col("__n_words"))).alias("contaminated"),
-        )
+    covered = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit["last"] - hit["first"])
+    marked = texts.join(found, "text_key", "left").select(
+        "kept",
+        "n_words",
+        F.coalesce("hits", F.array().cast("array<struct<first: int, last: int>>")).alias("hits"),
+        F.coalesce(covered, F.lit(0).cast("bigint")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
+    return marked.select(
+        *[F.col(f"kept.`{c}`") for c in keep],
+        "n_words",
+        "hits",
+        "n_hit",
+        "items",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
-
-
-def _finder(passages):
-    """Finds the broadcast passages in a batch of texts: word count, hit stretches and items of each."""
-
-    def find(texts: pa.Array) -> Iterator[list[pa.Array]]:
-        known: Passages = passages.value
-        names = pa.array(known.names, pa.string())
-        for _, _, data, offsets in blocks(texts):
-            hashes, first = words(data, offsets, ALPHANUMERIC)
-            counts = np.diff(first)
-            row_of = np.repeat(np.arange(len(counts)), counts)
-            edge = np.zeros(len(hashes) + 1, dtype=np.int64)  # +1 where a window starts, -1 behind its end
-            pairs = []
-            for size, at, window in known.shared(hashes, first[1:][row_of]):
-                sorted_windows, item = known.windows[size]
-                low = np.searchsorted(sorted_windows, window)
-                many = np.searchsorted(sorted_windows, window, side="right") - low
-                at, low, many = at[many > 0], low[many > 0], many[many > 0]
-                np.add.at(edge, at, 1)
-                np.add.at(edge, at + size, -1)
-                row_window = np.unique(np.stack([row_of[at], low, many]), axis=1)
-                rows, low, many = row_window
-                within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                pairs.append(np.stack([np.repeat(rows, many), item[np.repeat(low, many) + within]]))
-            hit = np.cumsum(edge[:-1]) > 0
-            starts, ends, run_first = spans(hit, first)
-            starts, ends = (x - first[row_of[starts]] for x in (starts, ends))
-            found = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-            item_first = np.searchsorted(found[0], np.arange(len(counts) + 1))
-            stretch = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["first", "last"])
-            yield [
-                pa.array(counts, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(run_first, pa.int32()), stretch),
-                pa.ListArray.from_arrays(pa.array(item_first, pa.int32()), names.take(pa.array(found[1]))),
-            ]
-
-    return find

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from casebook.llm.decontaminate import benchmark_blocks, mark_contaminated
+from casebook.llm.decontaminate import item_windows, mark_contaminated
 from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.repeated_lines import remove_repeated_lines
 
@@ -107,8 +107,10 @@ def test_passages_within_lines_go(spark):
     }
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 300])
-def test_passages_equal_those_of_a_plain_search(spark, block_bytes):
+@pytest.mark.parametrize("small_enough_to_send", [True, False])
+def test_passages_equal_those_of_a_plain_search(spark, monkeypatch, small_enough_to_send):
+    if not small_enough_to_send:
+        monkeypatch.setattr("casebook.llm.decontaminate.BROADCAST_ENTRIES", -1)
     rows, rng = _texts(2), random.Random(3)
     items = [(i, " ".join((rows[i][1] or "").split()[k : k + n])) for i, k, n in ((0, 2, 20), (1, 0, 14), (2, 1, 3), (5, 0, 60), (9, 0, 13))]
     items += [(9, items[0][1]), (20, None), (21, "..."), (22, "never in any text"), (None, items[1][1])]
@@ -131,17 +133,25 @@ def test_passages_equal_those_of_a_plain_search(spark, block_bytes):
         want.append((str(doc), len(w), len(hit), sorted(found), digest, bool(hit) and 20 * len(hit) >= len(w)))
     docs = spark.createDataFrame(rng.sample(rows, len(rows)), SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = mark_contaminated(docs, benchmark, keep=docs.columns, block_bytes=block_bytes).collect()
+    got = mark_contaminated(docs, benchmark, keep=docs.columns).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"], r.items_sha256, r.contaminated) for r in got) == sorted(want)
     assert not mark_contaminated(docs, benchmark.limit(0)).filter("contaminated or n_hit > 0").count()
     assert mark_contaminated(docs.limit(0), benchmark).count() == 0
 
 
-def test_repeated_items_are_read_once(spark):
-    items = [(1, "an item that is repeated")] * 200 + [(i, f"item {i}") for i in range(2, 30)] + [(None, "no id"), (None, None)]
-    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = [item for block in benchmark_blocks(benchmark, "item_id", "text", 200) for item in block]
-    assert sorted(got) == sorted({(str(i or ""), t) for i, t in items if t is not None})
+def test_repeated_items_give_their_windows_once(spark):
+    items = [(1, "an item that is repeated")] * 200 + [(i, f"item {i}") for i in range(2, 30)] + [(None, "Item 2"), (None, None), (3, "")]
+    windows = item_windows(spark.createDataFrame(items, "item_id bigint, text string"), "item_id", "text").collect()
+    assert sorted((w["size"], w["items"]) for w in windows) == sorted([(5, ["1"]), (2, ["", "2"]), *[(2, [str(i)]) for i in range(3, 30)]])
+
+
+def test_passages_in_a_text_of_several_megabytes(spark):
+    passage = " ".join(f"passage{i}" for i in range(20))
+    filler = " ".join(f"w{i}" for i in range(400_000))
+    docs = spark.createDataFrame([(1, f"... {filler} {passage}! {filler} {passage}"), (2, "é"), (3, " ?! ")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(5, passage)], "item_id bigint, text string")
+    got = {r.doc_id: (r.n_words, [tuple(h) for h in r.hits], r.n_hit, r.contaminated) for r in mark_contaminated(docs, benchmark).collect()}
+    assert got == {1: (800_040, [(400_000, 400_020), (800_020, 800_040)], 40, False), 2: (1, [], 0, False), 3: (0, [], 0, False)}
 
 
 def test_short_lines_count_together(spark):
