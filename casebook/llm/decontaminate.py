@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.llm.textblocks import ALPHANUMERIC, blocks, grams, words
+from casebook.llm.textblocks import ALPHANUMERIC, blocks, grams, spans, words
 from casebook.llm.textcolumns import add_text_columns
 from casebook.sources.scratch import scratch_tables
 
@@ -31,9 +31,6 @@ FILTER_SLOT_BITS = 20
 #: Results are sent to all documents if they have at most so many stretches and items, and joined by shuffle otherwise.
 BROADCAST_ENTRIES = 200_000
 
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-#: What stands before the first word, or a word (its first character as group 1) with what follows it.
-_START_OR_WORD = f"^[{_BETWEEN_WORDS}]+|([^{_BETWEEN_WORDS}])[^{_BETWEEN_WORDS}]*[{_BETWEEN_WORDS}]*"
 _WINDOWS = "windows array<struct<first: int, size: int, print: bigint, hash: bigint>>"
 
 
@@ -148,6 +145,12 @@ def _probable_windows(docs: DataFrame, text_column: str, windows: DataFrame, win
     return listed.select("text_key", F.explode("windows").alias("w")).select("text_key", "w.*")
 
 
+def _word_counts(texts: pa.Array) -> Iterator[list[pa.Array]]:
+    """The number of words of each text in a batch."""
+    for _, _, data, offsets in blocks(texts):
+        yield [pa.array(np.diff(spans(ALPHANUMERIC[data], offsets)[2]), pa.int64())]
+
+
 def _stretches(hits: DataFrame) -> DataFrame:
     """Per text, the stretches of words inside found windows."""
     earlier = Window.partitionBy("text_key").orderBy("first", "last")
@@ -196,25 +199,19 @@ def mark_contaminated(
         found = _stretches(hits.select("text_key", "first", "last").distinct()).join(items, "text_key").checkpoint()
     if (found.agg(F.sum(F.size("hits") + F.size("items"))).first()[0] or 0) <= BROADCAST_ENTRIES:
         found = F.broadcast(found)
-    texts = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),
-        F.md5(text_column).alias("text_key"),
-        F.coalesce(F.length(F.regexp_replace(text_column, _START_OR_WORD, "$1")), F.lit(0)).cast("bigint").alias("n_words"),
-    )
-    covered = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit["last"] - hit["first"])
-    marked = texts.join(found, "text_key", "left").select(
-        "kept",
-        "n_words",
-        F.coalesce("hits", F.array().cast("array<struct<first: int, last: int>>")).alias("hits"),
+    found = found.select(*[F.col(c).alias(f"__{c}") for c in ("text_key", "hits", "items")])
+    keyed = docs.withColumn("__text_key", F.md5(text_column))
+    counted = add_text_columns(keyed, text_column, [*keep, "__text_key"], "__n_words bigint", _word_counts)
+    covered = F.aggregate("__hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit["last"] - hit["first"])
+    marked = counted.join(found, "__text_key", "left").select(
+        *[F.col(f"`{c}`") for c in keep],
+        F.col("__n_words").alias("n_words"),
+        F.coalesce("__hits", F.array().cast("array<struct<first: int, last: int>>")).alias("hits"),
         F.coalesce(covered, F.lit(0).cast("bigint")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("__items", F.array().cast("array<string>")).alias("items"),
     )
     return marked.select(
-        *[F.col(f"kept.`{c}`") for c in keep],
-        "n_words",
-        "hits",
-        "n_hit",
-        "items",
+        "*",
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
