@@ -153,11 +153,14 @@ def score_quality(
     """The columns ``keep`` of every document, with its probability of being good.
 
     ``labels`` has the id column and a boolean ``good``.  Adds ``evidence`` (log-odds from the document alone),
-    ``host_rate`` and ``path_rate`` (shrunk shares of good documents), ``p_good`` and ``accepted`` (``p_good`` is at
-    least one half).  Null and empty texts are judged by their layout and site.  Null hosts and paths are sites of
-    their own.  Repeated rows are scored alike and repeated labels count once, as bad if any of them is.  Without
-    labels of both kinds, all documents get the prior.  An empty table gives an empty result.  A kept column with
-    the name of a result gives way to it.
+    ``host_rate`` and ``path_rate`` (shrunk shares of good documents among the site's others), ``p_good`` and
+    ``accepted`` (``p_good`` is at least one half).  Traits are learned from at most ``labelled_rows`` labelled
+    documents, and at most 20,000 traits are used; all documents are scored, by their whole texts of any length.
+
+    Null and empty texts are judged by their layout and site.  Null hosts and paths are sites of their own.  Repeated
+    rows are scored alike and repeated labels count once, as bad if any of them is.  Without labels of both kinds, all
+    documents get the prior.  An empty table gives an empty result.  A kept column with the name of a result gives way
+    to it.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(learn_traits(docs, labels, id_column, text_column, labelled_rows))
@@ -186,14 +189,17 @@ def score_quality(
         n, good = hosts.agg(F.sum("n"), F.sum("good")).first()
         mean = min(max((good or 0) / n, 1e-6), 1 - 1e-6) if n else 0.5
         of_host, of_path = _strength(hosts, mean), _strength(paths, mean)
-        hosts = hosts.select("__host", ((F.col("good") + of_host * mean) / (F.col("n") + of_host)).alias("host_rate"))
-        path_rate = (F.col("good") + of_path * F.col("host_rate")) / (F.col("n") + of_path)
-        sites = paths.join(hosts, "__host").select("__path", F.col("host_rate").alias("__host_rate"), path_rate.alias("__path_rate"))
+        hosts = hosts.select("__host", F.col("n").alias("__host_n"), F.col("good").alias("__host_good"))
+        sites = paths.withColumnsRenamed({"n": "__path_n", "good": "__path_good"}).join(hosts, "__host").drop("__host")
         sites = sites.checkpoint()
         # A list of sites within the session's broadcast limit is sent to all tasks; a longer one is joined by shuffle.
+    # A document's own evidence is taken out of its site's sums, or it would count twice, and most on small sites.
+    others = lambda site, strength, rate: (F.col(f"{site}_good") - p_good + strength * rate) / (F.col(f"{site}_n") - 1 + strength)
     final = F.col("__evidence") + _log_odds(F.col("__path_rate")) - math.log(mean / (1 - mean))
     return (
         scored.join(sites, "__path")
+        .withColumn("__host_rate", others("__host", of_host, F.lit(mean)))
+        .withColumn("__path_rate", others("__path", of_path, F.col("__host_rate")))
         .withColumn("__p_good", 1 / (1 + F.exp(-final)))
         .select(
             *[F.col(f"`{c}`") for c in keep],
