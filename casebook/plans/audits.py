@@ -173,6 +173,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events are anti-joined to the raw user rows: adaptive execution can then split a cookie that holds
     a large share of the events over several tasks, which an aggregate below the join would prevent.
+    Tasks hold the user cookies in a hash table and stream the events past it, so no events are sorted.
     One more pass over the events collects their distinct cookie and page keys, against which users and
     pages are tested in a single join.
     """
@@ -180,7 +181,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     users = scan_table(spark, data_dir, "site_users")
     pages = lookup_table(spark, data_dir, "page_hierarchy")
     event_ref = F.concat_ws(":", F.col("visit_id"), F.col("sequence_number").cast("string")).alias("row_ref")
-    no_user = ev.join(users.select("cookie_id"), "cookie_id", "left_anti").select(
+    no_user = ev.join(users.select("cookie_id").hint("shuffle_hash"), "cookie_id", "left_anti").select(
         F.lit("event_cookie").alias("check"), F.col("cookie_id").alias("key_value"), event_ref
     )
     no_page = ev.join(pages.select("page_id"), "page_id", "left_anti").select(

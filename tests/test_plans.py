@@ -95,3 +95,15 @@ def test_lookup_over_the_bound_is_left_to_the_optimizer(spark):
         assert "BroadcastHashJoin" not in _plan(events.join(large, "page_id"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_events_are_not_sorted_to_find_those_without_a_user(spark):
+    from casebook.plans import audits
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(audits.orphan_keys(spark, sf_dir("0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "ShuffledHashJoin [cookie_id" in plan and "SortMergeJoin [cookie_id" not in plan, plan
