@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,12 +44,13 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 def duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Second and later copies of repeated rows, with ``copy_no`` 2..n (NULL equals NULL).
 
-    Copies are counted with one aggregate and re-expanded, so a group of
-    copies is never sorted or collected as a whole.
+    Most rows have no copy, so counting before the shuffle would only hold every
+    row of an input split in memory.  Rows are shuffled first and numbered in
+    sorted order, which spills to disk where memory is short.
     """
     cols = list(cols or df.columns)
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    return counts.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("copy_no"))
+    copies = Window.partitionBy(*cols).orderBy(cols[0])
+    return df.select(*cols, F.row_number().over(copies).alias("copy_no")).filter(F.col("copy_no") >= 2)
 
 
 def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

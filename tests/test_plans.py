@@ -107,3 +107,12 @@ def test_events_are_not_sorted_to_find_those_without_a_user(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "ShuffledHashJoin [cookie_id" in plan and "SortMergeJoin [cookie_id" not in plan, plan
+
+
+def test_repeated_rows_are_found_without_holding_every_row_in_a_hash_table(spark):
+    from casebook.operators import quality
+
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), (None, 2), (None, 2), ("b", None)], "k string, v int")
+    repeated = quality.duplicate_rows(rows)
+    assert "Aggregate" not in _plan(repeated)
+    assert sorted(map(tuple, repeated.collect()), key=str) == [("a", 1, 2), ("a", 1, 3), (None, 2, 2)]
