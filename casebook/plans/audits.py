@@ -131,13 +131,25 @@ def zero_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits whose event numbering does not run 1..n without gaps or repeats."""
+    """Visits whose event numbering does not run 1..n without gaps or repeats.
+
+    The numbers seen are kept as one bit each, 64 to a group, so tasks hold a row per visit and 64 numbers
+    instead of a row per event.
+    """
     ev = scan_table(spark, data_dir, "page_events")
-    per = ev.groupBy("visit_id").agg(
-        F.min("sequence_number").alias("min_seq"),
-        F.max("sequence_number").alias("max_seq"),
+    number = F.col("sequence_number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(F.lit(63)))
+    blocks = ev.groupBy("visit_id", F.shiftright(number, 6).alias("block")).agg(
+        F.min(number).alias("min_seq"),
+        F.max(number).alias("max_seq"),
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("sequence_number").alias("distinct_seq"),
+        F.bit_or(bit).alias("seen"),
+    )
+    per = blocks.groupBy("visit_id").agg(
+        F.min("min_seq").alias("min_seq"),
+        F.max("max_seq").alias("max_seq"),
+        F.sum("row_count").alias("row_count"),
+        F.coalesce(F.sum(F.bit_count("seen").cast("bigint")), F.lit(0)).alias("distinct_seq"),
     )
     bad = (
         (F.col("min_seq") != 1)

@@ -1,9 +1,11 @@
 """Physical-plan checks: no Python evaluation or cartesian products, filters reach the scans, columns are pruned."""
 
+import re
+
 import pytest
 
 from casebook.plans import clickstream, ledger, subscriptions
-from tests.conftest import sf_dir
+from tests.conftest import sf_dir, write_table
 from tests.sqlcases import ALL
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -13,6 +15,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _group_keys(df) -> list[str]:
+    return re.findall(r"keys=\[([^\]]*)\]", _plan(df))
+
+
 @pytest.mark.parametrize("name,job,sql", ALL, ids=[c[0] for c in ALL])
 def test_no_python_or_cartesian(spark, name, job, sql):
     plan = _plan(job(spark, sf_dir("0.01")))
@@ -116,3 +122,23 @@ def test_repeated_rows_are_found_without_holding_every_row_in_a_hash_table(spark
     repeated = quality.duplicate_rows(rows)
     assert "Aggregate" not in _plan(repeated)
     assert sorted(map(tuple, repeated.collect()), key=str) == [("a", 1, 2), ("a", 1, 3), (None, 2, 2)]
+
+
+def test_event_numbers_are_checked_without_a_group_per_event(spark, tmp_path):
+    from casebook.plans import audits
+
+    numbers = {
+        "whole": range(1, 131),
+        "repeat": [*range(1, 130), 129],
+        "gap": [1, 2, 200],
+        "below": [-64, -1, 0, 0],
+    }
+    rows = [(visit, "cookie", 1, 1, n, None) for visit, seq in numbers.items() for n in seq]
+    write_table(spark, str(tmp_path), "page_events", rows)
+    faults = audits.sequence_faults(spark, str(tmp_path))
+    assert "sequence_number" not in "".join(_group_keys(faults))
+    assert sorted(map(tuple, faults.collect())) == [
+        ("below", -64, 0, 4, 3),
+        ("gap", 1, 200, 3, 3),
+        ("repeat", 1, 129, 130, 129),
+    ]
