@@ -8,7 +8,7 @@ incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.session import output_path
@@ -58,8 +58,11 @@ def ingest_page_events(spark: SparkSession, data_dir: str, writers_per_date: int
     checked = check_events(events, pages)
     replace_table(quarantined_events(checked), output_path(spark, "page_events_quarantine", data_dir))
     # One shuffle by date and writer serves both steps: repeats of a row meet in one task, and each date
-    # is written by a few tasks.
+    # is written by a few tasks.  One sort serves both too: it puts repeats side by side and the dates in order.
+    # Comparing event times first settles nearly every comparison early.
     writer = F.pmod(F.xxhash64("visit_id", "sequence_number"), F.lit(writers_per_date))
     valid = checked.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"), writer.alias("writer"))
-    clean = valid.repartition("event_date", "writer").dropDuplicates().select(*CLEAN_COLUMNS)
+    repeats = Window.partitionBy("event_date", *reversed(EVENT_COLUMNS), "writer").orderBy("event_date")
+    numbered = valid.repartition("event_date", "writer").withColumn("copy_no", F.row_number().over(repeats))
+    clean = numbered.filter(F.col("copy_no") == 1).select(*CLEAN_COLUMNS)
     return replace_table(clean, output_path(spark, "page_events_clean", data_dir), ["event_date"])

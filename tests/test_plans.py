@@ -142,3 +142,13 @@ def test_event_numbers_are_checked_without_a_group_per_event(spark, tmp_path):
         ("gap", 1, 200, 3, 3),
         ("repeat", 1, 129, 130, 129),
     ]
+
+
+def test_clean_events_are_sorted_once_and_not_held_in_a_hash_table(spark, monkeypatch):
+    from casebook.plans import ingest
+
+    written = []
+    monkeypatch.setattr(ingest, "replace_table", lambda df, *a: written.append(df) or df)
+    ingest.ingest_page_events(spark, sf_dir("0.01"))
+    assert "visit_id" not in "".join(_group_keys(written[-1]))
+    assert _plan(written[-1].sortWithinPartitions("event_date")).count("Sort [") == 1
